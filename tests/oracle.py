@@ -50,7 +50,7 @@ def normalized(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same(spark_df, base_dir: str, sql: str, ordered: bool = False):
+def assert_same(spark_df, base_dir: str, sql: str, ordered: bool = False, allow_empty: bool = False):
     got_rows = spark_df.collect()
     con = duck(base_dir)
     res = con.execute(sql)
@@ -63,6 +63,6 @@ def assert_same(spark_df, base_dir: str, sql: str, ordered: bool = False):
     else:
         got, want = normalized(got_rows), normalized(want_rows)
     assert len(got) == len(want), (len(got), len(want))
-    assert len(got) > 0
+    assert allow_empty or len(got) > 0
     for g, w in zip(got, want):
         assert g == w, (g, w)
