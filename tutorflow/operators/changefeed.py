@@ -92,14 +92,14 @@ def merge_changes(spark: SparkSession, batch: DataFrame, target: str, key: str,
     if existing is not None:
         rows = rows.join(existing.select(change_id), change_id, "left_anti")
     # Appending first makes a replay after a failure a no-op for this step.
-    rows.write.mode("append").partitionBy("bucket").parquet(changes_path)
+    rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(changes_path)
 
     touched = sorted(r[0] for r in batch.select(bucket_of(key, n_buckets).alias("b")).distinct().collect())
     if not touched:
         return
     stored = spark.read.parquet(changes_path).filter(F.col("bucket").isin(touched))
     current = winners(stored.drop("bucket"), key, payload, change_id=change_id)
-    (current.withColumn("bucket", bucket_of(key, n_buckets))
+    (current.withColumn("bucket", bucket_of(key, n_buckets)).hint("rebalance", "bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(current_path))
 

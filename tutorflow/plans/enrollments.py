@@ -69,7 +69,9 @@ def merge_feed(spark: SparkSession, batches: list[DataFrame], target: str,
 def merge_enrollment_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the enrollment feed as upserts and deletes into a current table."""
     log = read_table(spark, base_dir, "enrollment_log")
-    return merge_feed(spark, [log], run_folder(spark, "merge_enrollment_log"))
+    # Buckets bound how much one merge rewrites; scale them with the cluster.
+    n_buckets = max(8, 2 * spark.sparkContext.defaultParallelism)
+    return merge_feed(spark, [log], run_folder(spark, "merge_enrollment_log"), n_buckets)
 
 
 ENROLLMENT_STATUS_HISTORY_SQL = """

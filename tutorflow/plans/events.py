@@ -67,7 +67,10 @@ def ingest(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path
     clean table."""
     accepted, rejected = validate(raw)
     rejected.write.mode("overwrite").parquet(quarantine_path)
-    (clean_events(accepted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # REBALANCE lets AQE size write tasks per date: a hot date is split,
+    # quiet dates are merged, so files stay few and large.
+    (clean_events(accepted).hint("rebalance", "event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(clean_path))
     return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*CLEAN_COLUMNS)
 

@@ -271,7 +271,7 @@ def write_usd_ledger(spark: SparkSession, payments: DataFrame, fx_rates: DataFra
                      path: str) -> DataFrame:
     """Write the ledger partitioned by paid_month (rerun replaces the
     months it writes) and return a scan of it."""
-    (usd_ledger(payments, fx_rates).write.mode("overwrite")
+    (usd_ledger(payments, fx_rates).hint("rebalance", "paid_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("paid_month").parquet(path))
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
 
@@ -300,7 +300,7 @@ def write_by_status(spark: SparkSession, payments: DataFrame, path: str, status:
 
     The read declares the schema, so the partition value stays the
     stored text, and the status filter prunes to that one folder."""
-    payments.write.mode("overwrite").partitionBy("status").parquet(path)
+    payments.hint("rebalance", "status").write.mode("overwrite").partitionBy("status").parquet(path)
     return (spark.read.schema(SCHEMAS["payments"]).parquet(path)
             .filter(F.col("status") == F.lit(status)).select(*PAYMENT_COLUMNS))
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tutorflow.functions.common import is_settled, utc_date, utc_month
 from tutorflow.plans.attendance import REGISTER_SQL, is_present, register_lines
@@ -214,8 +215,8 @@ LEFT JOIN sub USING (day) LEFT JOIN rev USING (day)
 
 KPI_COLUMNS = ["day", "active_learners", "new_learners", "new_enrollments", "submissions", "accepted",
                "net_usd"]
-KPI_SCHEMA = ("active_learners BIGINT, new_learners BIGINT, new_enrollments BIGINT, submissions BIGINT, "
-              "accepted BIGINT, net_usd DOUBLE, month STRING, day DATE")
+KPI_SCHEMA = ("day DATE, active_learners BIGINT, new_learners BIGINT, new_enrollments BIGINT, "
+              "submissions BIGINT, accepted BIGINT, net_usd DOUBLE, month STRING")
 
 
 def daily_kpis(tables: dict[str, DataFrame], start: dt.date = REPORT_START,
@@ -252,14 +253,31 @@ def daily_kpis(tables: dict[str, DataFrame], start: dt.date = REPORT_START,
 
 
 def write_daily_kpis(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
-    """Write the report partitioned by month and day: a rerun for a day
-    range overwrites exactly the days it holds."""
-    (report.withColumn("month", F.date_format("day", "yyyy-MM"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month", "day").parquet(path))
+    """Write the report partitioned by month.  A rerun for a day range
+    replaces exactly those days: the months it touches are rebuilt from
+    their other days plus the new rows (cut from the plan's lineage by a
+    checkpoint before the overwrite), and only those months are
+    rewritten."""
+    rows = report.withColumn("month", F.date_format("day", "yyyy-MM"))
+    existing = _read_report(spark, path)
+    if existing is not None:
+        lo, hi = report.agg(F.min("day"), F.max("day")).first()
+        months = rows.select("month").distinct()
+        kept = (existing.join(months, "month", "left_semi")
+                .filter(~F.col("day").between(F.lit(lo), F.lit(hi))))
+        rows = kept.unionByName(rows).checkpoint()
+    (rows.hint("rebalance", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
     return spark.read.schema(KPI_SCHEMA).parquet(path).select(*KPI_COLUMNS)
 
 
+def _read_report(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(KPI_SCHEMA).parquet(path).select(*KPI_COLUMNS, "month")
+    except AnalysisException:
+        return None
+
+
 KPI_TABLES = {
     "app_events": ["learner_id", "event_ts"],
     "learners": ["created_ts"],

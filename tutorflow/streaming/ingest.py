@@ -40,7 +40,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_pat
         existing = _existing_ids(spark, clean_path, dates)
         if existing is not None:
             fresh = fresh.join(existing, "event_id", "left_anti")
-        fresh.select(*CLEAN_COLUMNS).write.mode("append").partitionBy("event_date").parquet(clean_path)
+        (fresh.select(*CLEAN_COLUMNS).hint("rebalance", "event_date")
+         .write.mode("append").partitionBy("event_date").parquet(clean_path))
     batch.unpersist()
 
 
