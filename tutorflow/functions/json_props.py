@@ -39,5 +39,10 @@ def string_field(v: Column, key: str) -> Column:
 
 
 def is_json_object_text(props: str | Column) -> Column:
-    """Props text holds exactly one JSON object."""
-    return is_object(parsed(props))
+    """Props text holds exactly one JSON object.
+
+    The parser stops after the first complete value, so the text must
+    also end where an object ends."""
+    c = F.col(props) if isinstance(props, str) else props
+    framed = F.coalesce(F.trim(c).rlike(r"^\{[\s\S]*\}$"), F.lit(False))
+    return framed & is_object(parsed(c))

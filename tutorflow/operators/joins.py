@@ -70,12 +70,15 @@ def asof_lookup(left: DataFrame, intervals: DataFrame, left_by: str, left_ts: st
 
 def binned_range_join(points: DataFrame, ranges: DataFrame, point_key: str, point_ts: str,
                       range_key: str, start: str, end: str, bin_seconds: int = 3_600,
-                      end_inclusive: bool = False) -> DataFrame:
+                      end_inclusive: bool = False, how: str = "inner") -> DataFrame:
     """Pairs (range row, point row) with equal keys and start <= ts < end
     (or <= end when ``end_inclusive``).
 
     Ranges are exploded into the bins they touch; each point lies in one
-    bin, so every matching pair is produced exactly once.
+    bin, so every matching pair is produced exactly once.  With
+    ``how="left"`` every range also appears once per bin without a match
+    (point columns null), so counting a point column per range gives
+    zero for ranges without points.
     """
     r = ranges.withColumn("_bin", F.explode(F.sequence(time_bin(start, bin_seconds),
                                                        time_bin(end, bin_seconds))))
@@ -84,7 +87,7 @@ def binned_range_join(points: DataFrame, ranges: DataFrame, point_key: str, poin
     upper = ts <= F.col(end) if end_inclusive else ts < F.col(end)
     cond = ((F.col(range_key) == F.col(point_key)) & (F.col("_bin") == F.col("_pbin"))
             & (F.col(start) <= ts) & upper)
-    return r.join(p, cond, "inner").drop("_bin", "_pbin")
+    return r.join(p, cond, how).drop("_bin", "_pbin")
 
 
 def overlap_pairs(rows: DataFrame, group: Sequence[str], row_id: str, start: str, end: str,

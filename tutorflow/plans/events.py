@@ -95,8 +95,15 @@ def ingest_app_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_copies(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    events = first_event_copies(read_table(spark, base_dir, "app_events"))
-    return events if columns is None else events.select(*columns)
+    """Earliest-received copy per event id, carrying only ``columns``.
+
+    Copies of an event share its payload, so choosing among the needed
+    columns keeps the shuffle narrow without changing the answer."""
+    events = read_table(spark, base_dir, "app_events")
+    if columns is None:
+        return first_event_copies(events)
+    keep = list(dict.fromkeys(["event_id", "received_ts", *columns]))
+    return first_event_copies(events.select(*keep)).select(*columns)
 
 
 # --- counts, pivots and maps -----------------------------------------------------
@@ -272,7 +279,7 @@ FROM p
 
 def props_fields(events: DataFrame) -> DataFrame:
     v = jp.parsed("props")
-    ok = jp.is_object(v)
+    ok = jp.is_json_object_text("props")
     return events.select(
         "event_id", "event_name", ok.alias("props_ok"),
         F.when(ok, jp.int_field(v, "course")).alias("course"),
@@ -342,12 +349,10 @@ def events_in_lessons(attendance: DataFrame, events: DataFrame, bin_seconds: int
     ev = (events.filter(F.col("learner_id").isNotNull())
           .select(F.col("learner_id").alias("e_learner"), "event_ts", "event_name"))
     pairs = binned_range_join(ev, lines, "e_learner", "event_ts", "learner_id", "joined_ts", "left_ts",
-                              bin_seconds)
-    counts = pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
-                                     F.count(F.when(F.col("event_name") == "code_run", 1)).alias("_c"))
-    return (lines.select(*key).join(counts, key, "left")
-            .select(*key, F.coalesce("_n", F.lit(0)).alias("n_events"),
-                    F.coalesce("_c", F.lit(0)).alias("n_code_runs")))
+                              bin_seconds, how="left")
+    return pairs.groupBy(*key).agg(
+        F.count("event_ts").alias("n_events"),
+        F.count(F.when(F.col("event_name") == "code_run", 1)).alias("n_code_runs"))
 
 
 def events_during_lessons(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,14 +383,11 @@ def events_before(payments: DataFrame, events: DataFrame, window_seconds: int =
     ev = (events.filter(F.col("learner_id").isNotNull())
           .select(F.col("learner_id").alias("e_learner"), "event_ts", "event_name"))
     pairs = binned_range_join(ev, p, "e_learner", "event_ts", "learner_id", "from_ts", "paid_ts",
-                              window_seconds, end_inclusive=True)
-    agg = pairs.groupBy("payment_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.col("event_name") == "purchase_click").alias("_click"),
+                              window_seconds, end_inclusive=True, how="left")
+    return pairs.groupBy("payment_id", "learner_id").agg(
+        F.count("event_ts").alias("n_events"),
+        F.coalesce(F.max(F.col("event_name") == "purchase_click"), F.lit(False)).alias("had_purchase_click"),
         F.max("event_ts").alias("last_event_ts"))
-    return (p.select("payment_id", "learner_id").join(agg, "payment_id", "left")
-            .select("payment_id", "learner_id", F.coalesce("_n", F.lit(0)).alias("n_events"),
-                    F.coalesce("_click", F.lit(False)).alias("had_purchase_click"), "last_event_ts"))
 
 
 def events_before_payment(spark: SparkSession, base_dir: str) -> DataFrame:
