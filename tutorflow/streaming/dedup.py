@@ -2,66 +2,96 @@
 
 Rows are taken in arrival order.  A row is dropped when a kept row of
 the same event id arrived at most ``window`` before it; otherwise it is
-kept and becomes the reference for later copies.  The state per event
-id is the arrival time of its last kept copy, released by an event-time
-timeout once the arrival watermark passes that time plus ``window``
-(after which any new copy would be kept anyway).
+kept and becomes the reference for later copies.
+
+Each micro-batch is handled by ``foreachBatch`` against the open keys
+left by the previous batch: (event_id, arrival of its last kept copy)
+for copies kept less than ``window`` before the newest arrival.  Keys
+seen once in the batch are decided by a join and a comparison; only
+keys with several copies in one batch go through a grouped pandas
+function that applies the rule in arrival order.  The open keys after
+the batch are written under the batch id next to the kept rows, so a
+replayed batch reads the same input state and rewrites the same output.
+A key's state is released once the newest arrival is more than
+``window`` past its last kept copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tutorflow.operators.dedup import EVENT_COLUMNS
 from tutorflow.sources.tables import SCHEMAS
 from tutorflow.streaming.common import read_landing, run
 
-STATE_SCHEMA = "last_kept_us LONG"
-
-
-def _keep_rows(window_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        arrival = rows["_arrival_us"]
-        order = arrival.sort_values(kind="stable").index
-        last = state.get[0] if state.exists else None
-        keep = []
-        for i in order:
-            t = int(arrival[i])
-            if last is None or t - last > window_us:
-                keep.append(i)
-                last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
-        if keep:
-            yield rows.loc[keep, EVENT_COLUMNS]
-    return step
-
-
-def dedup_within(events: DataFrame, window_s: int = 7200) -> DataFrame:
-    window_us = window_s * 1_000_000
-    return (events.withWatermark("received_ts", "0 seconds")
-            .withColumn("_arrival_us", F.unix_micros("received_ts"))
-            .groupBy("event_id")
-            .applyInPandasWithState(_keep_rows(window_us), SCHEMAS["app_events"], STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+STATE_SCHEMA = "event_id BIGINT, last_us BIGINT"
+GREEDY_SCHEMA = SCHEMAS["app_events"] + ", _r BIGINT"
+
+
+def _greedy(window_us: int):
+    def keep(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_r", kind="stable")
+        last = pdf["last_us"].iloc[0]
+        last = None if pd.isna(last) else int(last)
+        kept = []
+        for i, r in zip(pdf.index, pdf["_r"]):
+            if last is None or int(r) - last > window_us:
+                kept.append(i)
+                last = int(r)
+        return pdf.loc[kept, EVENT_COLUMNS + ["_r"]]
+    return keep
+
+
+def _state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch_id={batch_id - 1}")
+    except AnalysisException:
+        return None
+
+
+def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, state_path: str,
+                window_us: int) -> None:
+    b = batch.select(*EVENT_COLUMNS).withColumn("_r", F.unix_micros("received_ts")).persist()
+    prev = _state(spark, state_path, batch_id)
+    counts = b.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = b.join(counts, "event_id")
+    if prev is not None:
+        tagged = tagged.join(prev, "event_id", "left")
+    else:
+        tagged = tagged.withColumn("last_us", F.lit(None).cast("bigint"))
+    single = tagged.filter(F.col("_n") == 1)
+    kept_single = single.filter(F.col("last_us").isNull() | (F.col("_r") - F.col("last_us") > window_us))
+    several = tagged.filter(F.col("_n") > 1).select(*EVENT_COLUMNS, "_r", "last_us")
+    kept_several = several.groupBy("event_id").applyInPandas(_greedy(window_us), GREEDY_SCHEMA)
+    kept = kept_single.select(*EVENT_COLUMNS, "_r").unionByName(kept_several).persist()
+    kept.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    newest = b.agg(F.max("_r")).first()[0]
+    refs = kept.select("event_id", F.col("_r").alias("last_us"))
+    if prev is not None:
+        refs = prev.unionByName(refs)
+    open_keys = refs.groupBy("event_id").agg(F.max("last_us").alias("last_us"))
+    if newest is not None:
+        open_keys = open_keys.filter(F.col("last_us") >= F.lit(newest - window_us))
+    open_keys.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+    kept.unpersist()
+    b.unpersist()
 
 
 def start_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str, window_s: int = 7200,
                 available_now: bool = True) -> StreamingQuery:
-    kept = dedup_within(read_landing(spark, landing, "app_events"), window_s)
-    writer = kept.writeStream.outputMode("append").format("parquet").option("path", out)
+    window_us = window_s * 1_000_000
+    events = read_landing(spark, landing, "app_events")
+    writer = events.writeStream.foreachBatch(
+        lambda df, bid: dedup_batch(spark, df, bid, f"{out}/kept", f"{out}/open_keys", window_us))
     return run(writer, checkpoint, available_now)
 
 
 def read_kept(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["app_events"]).parquet(out).select(*EVENT_COLUMNS)
+    return spark.read.schema(SCHEMAS["app_events"]).parquet(f"{out}/kept").select(*EVENT_COLUMNS)
