@@ -13,6 +13,7 @@ CASES = [
     (rp.learner_lifetime_value_usd, rp.LEARNER_LIFETIME_VALUE_USD_SQL),
     (rp.course_funnel, rp.COURSE_FUNNEL_SQL),
     (rp.daily_kpi_report, rp.DAILY_KPI_REPORT_SQL),
+    (rp.promo_code_performance, rp.PROMO_CODE_PERFORMANCE_SQL),
 ]
 
 

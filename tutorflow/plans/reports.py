@@ -292,3 +292,43 @@ def daily_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily platform report for 2025-01-01 .. 2026-06-30, written by month."""
     tables = {n: read_table(spark, base_dir, n, cols) for n, cols in KPI_TABLES.items()}
     return write_daily_kpis(spark, daily_kpis(tables), run_folder(spark, "daily_kpi_report") + "/report")
+
+
+# --- promo codes ------------------------------------------------------------------------
+
+PROMO_CODE_PERFORMANCE_SQL = f"""
+WITH {CURRENT_ENROLLMENTS_SQL},
+{PRICED_SQL},
+e AS (SELECT enrollment_id, upper(trim(promo_code)) AS promo_code, status FROM current_enrollments
+      WHERE promo_code IS NOT NULL),
+paid AS (SELECT enrollment_id, sum(amount_usd) AS usd FROM priced
+         WHERE status = 'succeeded' AND amount_usd IS NOT NULL GROUP BY 1)
+SELECT e.promo_code, count(*) AS n_enrollments,
+       count(*) FILTER (WHERE e.status = 'finished') AS n_finished,
+       count(*) FILTER (WHERE e.status = 'dropped') AS n_dropped,
+       coalesce(sum(paid.usd), 0.0) AS paid_usd
+FROM e LEFT JOIN paid USING (enrollment_id)
+GROUP BY e.promo_code
+"""
+
+
+def promo_performance(log: DataFrame, payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Per promo code: live enrollments, finished and dropped ones, and the
+    succeeded dollar payments made for them."""
+    e = current_enrollments(log).filter(F.col("promo_code").isNotNull()).select(
+        "enrollment_id", "promo_code", "status")
+    pay = priced(payments_once(payments).filter(F.col("status") == "succeeded"), fx_rates)
+    paid = (pay.filter(F.col("amount_usd").isNotNull() & F.col("enrollment_id").isNotNull())
+            .groupBy("enrollment_id").agg(F.sum("amount_usd").alias("usd")))
+    return (e.join(paid, "enrollment_id", "left").groupBy("promo_code").agg(
+        F.count(F.lit(1)).alias("n_enrollments"),
+        F.count(F.when(F.col("status") == "finished", 1)).alias("n_finished"),
+        F.count(F.when(F.col("status") == "dropped", 1)).alias("n_dropped"),
+        F.coalesce(F.sum("usd"), F.lit(0.0)).alias("paid_usd")))
+
+
+def promo_code_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments, outcomes and dollar payments per promo code."""
+    return promo_performance(read_table(spark, base_dir, "enrollment_log"),
+                             read_table(spark, base_dir, "payments"),
+                             read_table(spark, base_dir, "fx_rates"))
