@@ -121,3 +121,22 @@ def test_change_winners_ignore_landing_order(spark, scratch):
         cf.merge_changes(spark, batch, target, "k", ["status"], n_buckets=4)
     got = sorted((r.k, r.status) for r in cf.read_current(spark, target).collect())
     assert got == live
+
+
+def test_running_totals_match_plain_window(spark):
+    from pyspark.sql import Window
+
+    from tutorflow.operators.windows import running_totals
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([1, 2, 2, 2, 3]), T0 + dt.timedelta(hours=rnd.choice([0, 1, 5, 30, 200, 900]) * rnd.random()),
+             rnd.randrange(-500, 5000)) for i in range(400)]
+    rows += [(1000 + i, 2, T0, 7) for i in range(3)]  # ties on time, broken by id
+    df = spark.createDataFrame(rows, "id long, k int, ts timestamp, v long")
+    got = running_totals(df, ["k"], "ts", "id", "v", bucket_seconds=3 * 3600)
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = df.select("id", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
+                     F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("c"),
+                     F.lag("v", 2).over(w).alias("l2"), F.lag("v", 1).over(w).alias("l1"))
+    want_rows = {r.id: (r.s, r.c, [x for x in (r.l2, r.l1) if x is not None]) for r in want.collect()}
+    got_rows = {r.id: (r.run_sum, r.run_count, list(r.prev_values)) for r in got.collect()}
+    assert got_rows == want_rows

@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tutorflow.session import ensure_context_checkpoint
+
 
 def _valid_parents(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     ids = nodes.select(F.col(node).alias("_pid"))
@@ -38,6 +40,7 @@ def follow_chains(nodes: DataFrame, node: str, parent: str, label: str | None =
     root_id, depth and (with ``label``) path as ARRAY<label type>;
     all null for nodes whose chain revisits a node.
     """
+    ensure_context_checkpoint(nodes.sparkSession)
     edges = _valid_parents(nodes, node, parent)
     n_nodes = edges.count()
     cols = [F.col("v"), F.coalesce("p", "v").alias("anc"),
@@ -81,6 +84,7 @@ def follow_chains(nodes: DataFrame, node: str, parent: str, label: str | None =
 def downline(nodes: DataFrame, node: str, parent: str, max_rounds: int = 10_000) -> DataFrame:
     """Per node: direct referrals, size of the whole downline and the
     largest shortest-path distance to a member (0 when none)."""
+    ensure_context_checkpoint(nodes.sparkSession)
     edges = (_valid_parents(nodes, node, parent)
              .filter(F.col("p").isNotNull() & (F.col("p") != F.col("v")))
              .select(F.col("v").alias("child"), F.col("p").alias("parent")))

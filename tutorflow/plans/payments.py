@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tutorflow.functions.common import currency_code, exact_avg, utc_date, utc_month, utc_year
 from tutorflow.functions.fx import amount_usd, with_usd_rate
 from tutorflow.operators.dedup import asc, pick_per_key
-from tutorflow.session import run_folder
+from tutorflow.operators.windows import running_totals
+from tutorflow.session import ensure_context_checkpoint, run_folder
 from tutorflow.sources.tables import SCHEMAS, read_table
 
 # --- shared pieces -------------------------------------------------------
@@ -161,6 +162,7 @@ def sorted_by_enrollment(payments: DataFrame) -> DataFrame:
     position within the sorted partition plus the sizes of the partitions
     before it, from one count per partition (a table with one row per
     partition, broadcast back)."""
+    ensure_context_checkpoint(payments.sparkSession)
     ordered = payments.select("payment_id", "enrollment_id", "amount", "paid_ts").orderBy(
         F.col("enrollment_id").asc_nulls_last(), F.col("amount").desc(),
         F.col("paid_ts").asc(), F.col("payment_id").asc())
@@ -367,17 +369,20 @@ WINDOW w AS (PARTITION BY learner_id, currency ORDER BY paid_ts, payment_id
 
 
 def running_paid(payments: DataFrame) -> DataFrame:
+    """Running settled totals per learner and currency.
+
+    Uses the bucketed running-total operator (weekly buckets), so one
+    learner with a large share of payments does not sort in one task."""
     p = (payments_once(payments).filter(F.col("status").isin("succeeded", "refunded"))
          .select("payment_id", "learner_id", currency_code("currency").alias("currency"),
                  "paid_ts", "amount"))
-    w = Window.partitionBy("learner_id", "currency").orderBy("paid_ts", "payment_id")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last3 = w.rowsBetween(-2, Window.currentRow)
-    return p.select("payment_id", "learner_id", "currency", "paid_ts",
-                    F.sum("amount").over(run).cast("decimal(24,2)").alias("running_total"),
-                    F.count(F.lit(1)).over(run).alias("n_so_far"),
-                    exact_avg(F.sum("amount").over(last3), F.count(F.lit(1)).over(last3))
-                    .alias("prev3_avg"))
+    r = running_totals(p, ["learner_id", "currency"], "paid_ts", "payment_id", "amount")
+    last3 = F.concat(F.col("prev_values"), F.array(F.col("amount")))
+    last3_sum = F.aggregate(last3, F.lit(0).cast("decimal(24,2)"), lambda acc, x: (acc + x).cast("decimal(24,2)"))
+    return r.select("payment_id", "learner_id", "currency", "paid_ts",
+                    F.col("run_sum").cast("decimal(24,2)").alias("running_total"),
+                    F.col("run_count").cast("bigint").alias("n_so_far"),
+                    exact_avg(last3_sum, F.size(last3)).alias("prev3_avg"))
 
 
 def running_paid_per_learner(spark: SparkSession, base_dir: str) -> DataFrame:
