@@ -1,7 +1,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, normalized
 from tutorflow.plans import cohorts as co

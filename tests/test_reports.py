@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, normalized
 from tutorflow.plans import reports as rp

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tutorflow.functions.common import currency_code, exact_avg, utc_date, utc_month, utc_year
+from tutorflow.functions.common import currency_code, exact_avg, is_settled, utc_date, utc_month, utc_year
 from tutorflow.functions.fx import amount_usd, with_usd_rate
 from tutorflow.operators.dedup import asc, pick_per_key
 from tutorflow.operators.windows import running_totals
@@ -64,7 +64,7 @@ FROM payments
 
 def net_amount_fields(payments: DataFrame) -> DataFrame:
     amount = F.col("amount")
-    settled = F.lower("status").isin("succeeded", "refunded")
+    settled = is_settled("status")
     return payments.select(
         "payment_id",
         currency_code("currency").alias("currency"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tutorflow.functions.common import is_settled, utc_date, utc_month
+from tutorflow.functions.common import utc_date, utc_month
 from tutorflow.plans.attendance import REGISTER_SQL, is_present, register_lines
 from tutorflow.plans.enrollments import CURRENT_ENROLLMENTS_SQL, current_enrollments
 from tutorflow.plans.payments import FX_SQL, PAYMENTS_ONCE_SQL, payments_once, priced
