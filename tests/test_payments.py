@@ -27,3 +27,16 @@ def test_matches_sql(spark, sf001, job, sql, ordered):
 def test_refunded_partition_is_pruned(spark, sf001):
     plan = pay.partitioned_payments_write(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(status" in plan and "refunded" in plan
+
+
+def test_fx_calendar_is_broadcast_and_payments_not_shuffled(spark, sf001):
+    plan = pay.payment_fx_asof(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan and "NestedLoop" not in plan
+
+
+def test_top_k_is_planned_as_take_ordered(spark, sf001):
+    df = pay.top10_payments_usd(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan

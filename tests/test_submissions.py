@@ -75,3 +75,15 @@ def test_runtime_quantiles_within_rank_error(spark, sf001):
 def test_top_k_uses_group_limit(spark, sf001):
     df = sb.top_per_task(read_table(spark, sf001, "submissions"))
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_predicates_reach_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = sb.filter_submissions_predicates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters:"):]
+    pushed = pushed[:pushed.index("ReadSchema")]
+    assert "GreaterThanOrEqual(lesson_no,3)" in pushed and "LessThanOrEqual(lesson_no,8)" in pushed
+    assert "In(verdict" in pushed and "StringStartsWith(task_code,1)" in pushed
