@@ -19,6 +19,7 @@ CASES = [
     (at.attendance_register_current, at.ATTENDANCE_REGISTER_CURRENT_SQL),
     (at.attendance_rate_per_lesson, at.ATTENDANCE_RATE_PER_LESSON_SQL),
     (at.teacher_monthly_lessons, at.TEACHER_MONTHLY_LESSONS_SQL),
+    (at.teacher_load_by_week, at.TEACHER_LOAD_BY_WEEK_SQL),
 ]
 
 
@@ -69,3 +70,9 @@ def test_neighbours_across_bucket_edges(spark):
     got = {r.event_id: (r.prev_event_id, r.next_event_id)
            for r in neighbours(df, "learner_id", "event_ts", "event_id", ["event_id"], 3600).collect()}
     assert got == {1: (None, 2), 2: (1, 3), 3: (2, 4), 4: (3, 6), 6: (4, None), 5: (None, None)}
+
+
+@pytest.mark.parametrize("job,sql", CASES[-3:], ids=[c[0].__name__ for c in CASES[-3:]])
+def test_attendance_jobs_on_odd_rows(spark, data_root, job, sql):
+    d = f"{data_root}/odd"
+    assert_same(job(spark, d), d, sql)

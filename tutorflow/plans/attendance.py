@@ -112,3 +112,37 @@ def teacher_monthly_lessons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lessons each teacher held per month and the learner visits in them."""
     return monthly_lessons(read_table(spark, base_dir, "attendance"),
                            read_table(spark, base_dir, "cohorts", ["cohort_id", "teacher_id", "starts_on"]))
+
+
+TEACHER_LOAD_BY_WEEK_SQL = f"""
+WITH {REGISTER_SQL},
+p AS (SELECT r.cohort_id, r.lesson_no, r.learner_id, r.minutes_online, c.teacher_id,
+             strftime(c.starts_on + 7 * (r.lesson_no - 1), '%G-W%V') AS iso_week
+      FROM register r JOIN cohorts c ON r.cohort_id = c.cohort_id
+      WHERE r.status IN ('present', 'late') AND c.teacher_id IS NOT NULL)
+SELECT teacher_id, iso_week, count(DISTINCT (cohort_id, lesson_no)) AS lessons_held,
+       count(DISTINCT learner_id) AS learners, CAST(coalesce(sum(minutes_online), 0) AS BIGINT) AS minutes_online
+FROM p GROUP BY teacher_id, iso_week
+"""
+
+
+def weekly_load(attendance: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Per teacher and ISO week: lessons held, distinct learners present
+    and their minutes online (present or late register lines)."""
+    from tutorflow.plans.cohorts import iso_week
+
+    lines = register_lines(attendance).filter(is_present())
+    c = cohorts.filter(F.col("teacher_id").isNotNull()).select("cohort_id", "teacher_id", "starts_on")
+    per_lesson = (lines.join(c, "cohort_id")
+                  .withColumn("iso_week", iso_week(lesson_date()))
+                  .select("teacher_id", "iso_week", "cohort_id", "lesson_no", "learner_id", "minutes_online"))
+    return per_lesson.groupBy("teacher_id", "iso_week").agg(
+        F.count_distinct("cohort_id", "lesson_no").alias("lessons_held"),
+        F.count_distinct("learner_id").alias("learners"),
+        F.coalesce(F.sum("minutes_online"), F.lit(0)).cast("bigint").alias("minutes_online"))
+
+
+def teacher_load_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lessons, learners and online minutes each teacher handled per ISO week."""
+    return weekly_load(read_table(spark, base_dir, "attendance"),
+                       read_table(spark, base_dir, "cohorts", ["cohort_id", "teacher_id", "starts_on"]))
