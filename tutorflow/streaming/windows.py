@@ -8,6 +8,11 @@ start, trailing the latest one seen by ``delay`` = grace + window size
 + the allowed device-clock lead, so no window is closed while an
 on-time event for it can still arrive.  Append mode then writes each
 window once, after it can no longer change.
+
+``clock_lead_s`` trades latency and state for safety: a window is
+written ``delay`` after the newest window start seen, and events from a
+device whose clock runs further ahead than the allowed lead can move the
+watermark past windows that still receive on-time events.
 """
 
 from __future__ import annotations
