@@ -19,6 +19,9 @@ CASES = [
 ]
 
 
+ORDERED = {sql for _, sql, ordered in CASES if ordered}
+
+
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql, ordered):
     assert_same(job(spark, sf001), sf001, sql, ordered=ordered)
@@ -40,3 +43,9 @@ def test_top_k_is_planned_as_take_ordered(spark, sf001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job,sql", [c[:2] for c in CASES], ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
+    d = f"{data_root}/odd"
+    assert_same(job(spark, d), d, sql, ordered=sql in ORDERED)
