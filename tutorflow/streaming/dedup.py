@@ -29,12 +29,15 @@ from tutorflow.sources.tables import SCHEMAS
 from tutorflow.streaming.common import read_landing, run
 
 STATE_SCHEMA = "event_id BIGINT, last_us BIGINT"
+TIEBREAK = ["event_ts", "learner_id", "session_key", "event_name", "page_url", "device", "app_version",
+            "props"]
 GREEDY_SCHEMA = SCHEMAS["app_events"] + ", _r BIGINT"
 
 
 def _greedy(window_us: int):
     def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_r", kind="stable")
+        # Arrival order; copies arriving together are ordered by payload.
+        pdf = pdf.sort_values(["_r", *TIEBREAK], kind="stable", na_position="first")
         last = pdf["last_us"].iloc[0]
         last = None if pd.isna(last) else int(last)
         kept = []

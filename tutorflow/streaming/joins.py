@@ -20,10 +20,12 @@ OUT_COLUMNS = ["event_id", "payment_id", "learner_id", "click_ts", "paid_ts"]
 
 def clicks_then_payments(events: DataFrame, payments: DataFrame, within_s: int = 3600,
                          lateness_h: float = 14 * 24) -> DataFrame:
-    clicks = (events.filter((F.col("event_name") == "purchase_click") & F.col("learner_id").isNotNull())
-              .select("event_id", F.col("learner_id").alias("c_learner"), F.col("event_ts").alias("click_ts"))
+    clicks = (events.select("event_id", "event_name", F.col("learner_id").alias("c_learner"),
+                            F.col("event_ts").alias("click_ts"))
               .withWatermark("click_ts", hours(lateness_h))
-              .dropDuplicatesWithinWatermark(["event_id"]))
+              .dropDuplicatesWithinWatermark(["event_id"])
+              .filter((F.col("event_name") == "purchase_click") & F.col("c_learner").isNotNull())
+              .drop("event_name"))
     paid = (payments.filter(F.col("status") == "succeeded")
             .select("payment_id", "provider_ref", "learner_id", "paid_ts")
             .withWatermark("paid_ts", hours(lateness_h)))
