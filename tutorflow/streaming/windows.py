@@ -1,12 +1,12 @@
 """Windowed event counts over the click stream.
 
 An event counts in a window only if it arrived at most ``grace`` after
-the window closed; that rule is a filter on each (event, window) pair,
+the window closed; that rule is tested on each (event, window) pair,
 so it holds however micro-batches are cut.  The watermark only decides
-when a window is final and its state can go: it runs on the window
-start, trailing the latest one seen by ``delay`` = grace + window size
-+ the allowed device-clock lead, so no window is closed while an
-on-time event for it can still arrive.  Append mode then writes each
+when a window is final and its state can go: it runs on event time,
+trailing the latest one seen by ``delay`` = grace + window size + the
+allowed device-clock lead, so no window is closed while an on-time
+event for it can still arrive.  Append mode then writes each
 window once, after it can no longer change.
 
 ``clock_lead_s`` trades latency and state for safety: a window is
@@ -21,27 +21,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tutorflow.streaming.common import floor_to, hours, plus_seconds, read_landing, run
+from tutorflow.streaming.common import hours, plus_seconds, read_landing, run
 
 WINDOW_COLUMNS = ["window_start", "window_end", "event_name", "n_events"]
 
 
 def window_counts(events: DataFrame, size_s: int, slide_s: int, grace_s: int,
                   clock_lead_s: int) -> DataFrame:
-    """Distinct on-time events per (window, event_name) for a streaming input."""
-    n_windows = size_s // slide_s
-    last_start = floor_to("event_ts", slide_s)
-    starts = F.array(*[plus_seconds(last_start, -k * slide_s) for k in range(n_windows)])
-    per_window = (events.select("event_id", "event_name", "received_ts",
-                                F.explode(starts).alias("window_start"))
-                  .withColumn("window_end", plus_seconds("window_start", size_s))
-                  .filter(F.col("received_ts") <= plus_seconds("window_end", grace_s)))
+    """Distinct on-time events per (window, event_name) for a streaming input.
+
+    Copies are dropped first, keeping the first to arrive, so only that
+    copy's time and name count.  Each kept event then falls in its
+    windows, and a (event, window) pair is kept when the event arrived
+    on time for that window."""
     delay = hours((grace_s + size_s + clock_lead_s) / 3600)
-    # Copies of one event share its windows; any on-time copy counts once.
-    once = (per_window.withWatermark("window_start", delay)
-            .dropDuplicatesWithinWatermark(["event_id", "window_start"]))
-    return (once.groupBy("window_start", "window_end", "event_name")
-            .agg(F.count(F.lit(1)).alias("n_events")).select(*WINDOW_COLUMNS))
+    once = (events.select("event_id", "event_name", "event_ts", "received_ts")
+            .withWatermark("event_ts", delay)
+            .dropDuplicatesWithinWatermark(["event_id"]))
+    w = F.window("event_ts", f"{size_s} seconds", f"{slide_s} seconds")
+    per_window = (once.select("event_name", "received_ts", w.alias("window"))
+                  .filter(F.col("received_ts") <= plus_seconds(F.col("window.end"), grace_s)))
+    counts = per_window.groupBy("window", "event_name").agg(F.count(F.lit(1)).alias("n_events"))
+    return counts.select(F.col("window.start").alias("window_start"),
+                         F.col("window.end").alias("window_end"), "event_name", "n_events")
 
 
 def start_window_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
