@@ -49,31 +49,31 @@ class Bm25Shard:
     """Inverted index of one shard: for each term the documents and their weights."""
 
     def __init__(self, ids: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
-        found = [np.unique(x, return_counts=True) for x in ids]
-        terms = np.concatenate([t for t, _ in found])
-        counts = np.concatenate([c for _, c in found]).astype(np.float32)
-        sizes = np.array([len(x) for x in ids], np.float32)
-        docs = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t, _ in found])
+        sizes = np.array([len(x) for x in ids], np.int64)
+        pairs = np.repeat(np.arange(len(ids), dtype=np.int64) << 32, sizes) | np.concatenate(ids)
+        pairs.sort()
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        counts = np.diff(first, append=len(pairs)).astype(np.float32)
+        docs, terms = pairs[first] >> 32, pairs[first] & 0xFFFFFFFF
+        held = np.bincount(terms)
+        shared = held[terms] > 1  # a term of one document leads nowhere
+        docs, terms, counts = docs[shared], terms[shared], counts[shared]
+        idf = np.log1p((len(ids) - held + 0.5) / (held + 0.5))
+        weights = idf[terms] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * sizes[docs] / sizes.mean()))
+        self.terms, self.of_doc = terms, np.searchsorted(docs, np.arange(len(ids) + 1))
         order = np.argsort(terms, kind="stable")
-        self.docs, terms, counts = docs[order], terms[order], counts[order]
-        self.ends = np.concatenate([[0], np.cumsum(np.bincount(terms))])
-        held = np.diff(self.ends)
-        self.idf = np.log1p((len(ids) - held + 0.5) / (held + 0.5)).astype(np.float32)
-        self.weights = self.idf[terms] * counts * (k1 + 1) / (
-            counts + k1 * (1 - b + b * sizes[self.docs] / sizes.mean()))
-        self.terms, self.n = [t for t, _ in found], len(ids)
+        self.docs, self.weights, self.held = docs[order], weights[order], held
+        self.starts = np.cumsum(np.where(held > 1, held, 0)) - np.where(held > 1, held, 0)
+        self.n = len(ids)
 
     def neighbours(self, seed: int, free: np.ndarray) -> np.ndarray:
         """Documents that are still free and share a query term, nearest first."""
-        terms = self.terms[seed]
-        terms = terms[self.ends[terms + 1] - self.ends[terms] > 1]
+        terms = self.terms[self.of_doc[seed]:self.of_doc[seed + 1]]
         if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(terms):
-            return np.zeros(0, np.int64)
-        spans = [slice(self.ends[t], self.ends[t + 1]) for t in terms]
-        scores = np.bincount(np.concatenate([self.docs[s] for s in spans]),
-                             np.concatenate([self.weights[s] for s in spans]), self.n) * free
+            terms = terms[np.argpartition(self.held[terms], QUERY_TERMS)[:QUERY_TERMS]]
+        n = self.held[terms]
+        at = np.arange(n.sum()) + np.repeat(self.starts[terms] - np.cumsum(n) + n, n)
+        scores = np.bincount(self.docs[at], self.weights[at], self.n) * free
         near = np.flatnonzero(scores)
         return near[np.argsort(-scores[near], kind="stable")]
 
@@ -167,7 +167,7 @@ def packed(docs: DataFrame, vocabulary: str, *, window: int = 1024) -> DataFrame
         doc_ids, ids, tokens = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = np.array([*encode(text.as_py()), END_ID], np.uint32)
+                found = np.array(encode(text.as_py()) + [END_ID], np.uint32)
                 doc_ids.append(doc_id)
                 ids.append(found)
                 tokens += len(found)
