@@ -87,7 +87,7 @@ def rule_weights(votes: DataFrame, rules: list[str], rounds: int = 20) -> tuple[
     number of rules at most, whatever the size of the corpus.  The first guess
     takes a text for bad if any rule says so; then the rates at which rules vote
     on good and on bad texts and the texts' probabilities are estimated from each
-    other in turn.  No rule's accuracy may fall below LEAST_RIGHT, or a fault
+    other in turn; texts without votes stay as guessed, since abstaining says nothing.  No rule's accuracy may fall below LEAST_RIGHT, or a fault
     that only one rule sees would come to count as good."""
     patterns = [(tuple(row[rule] for rule in rules), row["count"]) for row in votes.groupBy(*rules).count().collect()]
     good = [0.1 if any(pattern) else 0.95 for pattern, _ in patterns]
@@ -101,11 +101,10 @@ def rule_weights(votes: DataFrame, rules: list[str], rounds: int = 20) -> tuple[
             votes = sum(n for n, _ in cast)
             right = max(sum(n * (1 - p) for n, p in cast), LEAST_RIGHT * votes)
             rates = [min(0.99, (votes - right + 0.1) / of_good), min(0.99, (right + 0.4) / of_bad)]
-            silent = math.log((1 - rates[0]) / (1 - rates[1]))
-            start += silent
-            weights[rule] = math.log(rates[0] / rates[1]) - silent
+            weights[rule] = math.log(rates[0] / rates[1])
         odds = [start + sum(weights[rule] for rule, vote in zip(rules, pattern) if vote) for pattern, _ in patterns]
-        good = [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) for x in odds]
+        good = [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) if any(pattern) else 0.95
+                for x, (pattern, _) in zip(odds, patterns)]
     return start, weights
 
 
