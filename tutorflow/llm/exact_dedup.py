@@ -16,7 +16,11 @@ from tutorflow.llm.common import saved, whole_text
 from tutorflow.session import run_folder
 from tutorflow.sources.tables import table_path
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; a store is closed after each batch, so its files don't pile up on the executors.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def text_digest(text: Column) -> Column:
@@ -40,14 +44,15 @@ def digest_state(stream: DataFrame, *, digest=text_digest) -> DataFrame:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, STATE_STORE)
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (held.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     schema = "digest string, row struct<doc_id: bigint, locator: string>, group_size bigint, batch int"
     changes = spark.read.schema(schema).parquet(f"{folder}/changes")
     return (changes.groupBy("digest").agg(F.max("row").alias("row"), F.max("group_size").alias("group_size"))
@@ -62,14 +67,13 @@ def exact_duplicates(docs: DataFrame, state: DataFrame, *, digest=text_digest) -
     count each.  A row without doc_id is dropped if its text also has a row with
     one.  Other columns are ignored; an empty table gives an empty result.
 
-    Only digests that were hit again are looked at.  Their texts are compared
-    in full by their smallest and largest text, which partial aggregation
-    brings down to one row per task and digest.  Texts of a digest that isn't
-    one text are grouped by the texts themselves."""
+    Texts are compared in full by the smallest and largest text of each digest,
+    which partial aggregation brings down to one row per task and digest.  Texts
+    of a digest that isn't one text are grouped by the texts themselves."""
     text = whole_text()
     hits = saved(state.filter("group_size > 1").select("digest", "keep_id", "group_size"), "exact-hits")
     rows = docs.select("doc_id", text.alias("text"), digest(text).alias("digest"))
-    compared = (rows.join(hits.select("digest"), "digest").groupBy("digest")
+    compared = (rows.groupBy("digest")
                 .agg(F.min("text").alias("least"), F.max("text").alias("most")).filter("least <> most").select("digest"))
     mixed = saved(compared, "exact-mixed").withColumn("is_mixed", F.lit(True))
     ids = docs.select("doc_id", digest(text).alias("digest"), F.sha2(text, 256).alias("text_sha256"))

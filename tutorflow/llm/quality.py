@@ -87,8 +87,9 @@ def rule_weights(votes: DataFrame, rules: list[str], rounds: int = 20) -> tuple[
     number of rules at most, whatever the size of the corpus.  The first guess
     takes a text for bad if any rule says so; then the rates at which rules vote
     on good and on bad texts and the texts' probabilities are estimated from each
-    other in turn; texts without votes stay as guessed, since abstaining says nothing.  No rule's accuracy may fall below LEAST_RIGHT, or a fault
-    that only one rule sees would come to count as good."""
+    other in turn; texts without votes stay as guessed, since abstaining says
+    nothing.  No rule's accuracy may fall below LEAST_RIGHT, or a fault that only
+    one rule sees would come to count as good."""
     patterns = [(tuple(row[rule] for rule in rules), row["count"]) for row in votes.groupBy(*rules).count().collect()]
     good = [0.1 if any(pattern) else 0.95 for pattern, _ in patterns]
     start, weights = 0.0, {}
