@@ -104,6 +104,8 @@ def downline(nodes: DataFrame, node: str, parent: str, max_rounds: int = 10_000)
         if frontier.isEmpty():
             break
         levels.append(frontier)
+    else:
+        raise RuntimeError(f"a referral chain is longer than {max_rounds} links; raise max_rounds")
     seen = reduce(DataFrame.unionByName, levels)
     per_anc = seen.groupBy("anc").agg(F.count(F.lit(1)).alias("n_downline"),
                                       F.max("dist").cast("int").alias("levels"))

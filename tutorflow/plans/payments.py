@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tutorflow.functions.common import currency_code, exact_avg, is_settled, utc_date, utc_month, utc_year
+from tutorflow.functions.common import currency_code, exact_avg, is_settled, utc_date, utc_month
 from tutorflow.functions.fx import amount_usd, with_usd_rate
 from tutorflow.operators.dedup import asc, pick_per_key
 from tutorflow.operators.windows import running_totals
@@ -334,7 +334,9 @@ WHERE status = 'succeeded' AND year(timezone('UTC', paid_ts)) = 2026
 
 
 def payers_in_year(payments: DataFrame, year: int) -> DataFrame:
-    return (payments.filter((F.col("status") == "succeeded") & (utc_year("paid_ts") == year))
+    """Learners with a succeeded payment in a UTC year; the year's bounds reach the reader."""
+    start, end = (F.lit(dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc)) for y in (year, year + 1))
+    return (payments.filter((F.col("status") == "succeeded") & (F.col("paid_ts") >= start) & (F.col("paid_ts") < end))
             .select("learner_id"))
 
 

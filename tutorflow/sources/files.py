@@ -9,7 +9,10 @@ same schema return the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # ISO-8601 with microseconds and an explicit offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -21,7 +24,8 @@ CSV_OPTIONS = {
     "quoteAll": "true",
     "multiLine": "true",    # values may hold line breaks
     # Null is written as \N and the empty string as "", so the two stay
-    # apart on the way back (a value that is literally \N reads as null).
+    # apart on the way back.  Texts that start with a backslash get another
+    # one before it, so a text that is literally \N isn't taken for null.
     "nullValue": "\\N",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
@@ -37,15 +41,21 @@ JSON_OPTIONS = {
 }
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[F.when(F.col(f"`{name}`").startswith("\\"), change(F.col(f"`{name}`")))
+                       .otherwise(F.col(f"`{name}`")).alias(name) if kind == "string" else F.col(f"`{name}`")
+                       for name, kind in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _each_text(df, lambda text: F.concat(F.lit("\\"), text)).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     opts = dict(CSV_OPTIONS, mode="FAILFAST")
     opts["emptyValue"] = ""
     opts.pop("quoteAll")
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return _each_text(spark.read.schema(schema).options(**opts).csv(path), lambda text: F.substring(text, 2, 1 << 30))
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
