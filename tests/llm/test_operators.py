@@ -60,7 +60,8 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {k: 0 for k in range(31)} | {k: 100 for k in range(100, 130)}
 
 
-def test_passages_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_passages_equal_brute_force(docs, rows, crowd):
     seen, wanted = set(), {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: r[0]):
         data = (text or "").encode()
@@ -72,7 +73,7 @@ def test_passages_equal_brute_force(docs, rows):
         seen.update(parts)
         rest = bytes(c for c, g in zip(data, gone) if not g)
         wanted[doc_id] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), rest)
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.rest)) for r in substring_dedup.without_repeated_passages(docs).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.rest)) for r in substring_dedup.without_repeated_passages(docs, crowd=crowd).collect()}
     assert found == wanted
 
 
