@@ -1,6 +1,6 @@
 """Remove passages that an earlier document already holds, byte by byte.
 
-Every passage of 50 bytes contains a mark: a 25-byte string whose hash is the
+Every passage of 50 bytes contains a mark: a 20-byte string whose hash is the
 least among its neighbours (winnowing), so equal passages have equal marks.
 A mark's surroundings reach as far as any passage around it can.  Surroundings
 equal to those in an earlier document are repeated whole, which their hashes
@@ -32,7 +32,7 @@ BLOCK_MARKS = 500_000
 BUCKET_BYTES = 16 << 20
 # Surroundings of one mark that are compared together; passages of more crowded
 # marks are spread by their own content.
-CROWD = 1000
+CROWD = 5000
 
 _CODE = np.random.default_rng(99).integers(1, 2**64, 256, dtype=np.uint64)
 # What is known of a mark: hashes of its surroundings and of itself, and where the surroundings lie.
@@ -53,7 +53,7 @@ def marks(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """Hashes of the marks, start and end of their surroundings, and the hashes of these.
 
     Every ``length`` bytes hold one mark or more."""
-    size = length // 2
+    size = length * 2 // 5
     _Tables.reach(len(text) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODE[np.frombuffer(text, np.uint8)] * _Tables.up[:len(text)])])
     hashes = mixed((sums[size:] - sums[:-size]) * _Tables.down[:len(text) - size + 1])
@@ -151,12 +151,16 @@ def _content_key(passage: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(passage, digest_size=8).digest(), "little", signed=True)
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", whole_text().cast("binary").alias("text"))
+
+
 def repeated_passages(docs: DataFrame, *, length: int = 50, crowd: int = CROWD) -> DataFrame:
     """doc_id and spans (start and end in bytes; they may overlap) of what an earlier document holds.
 
     Rows without doc_id are left out; rows of equal doc_id don't count as
     earlier.  Null is empty text."""
-    texts = docs.filter("doc_id is not null").select("doc_id", whole_text().cast("binary").alias("text"))
+    texts = _keyed_texts(docs.filter("doc_id is not null"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
 
@@ -191,7 +195,7 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, crowd: int = CROWD)
         for batch in batches:
             rows, crowded, least = [], [], {}
             for doc_id, text, asked in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "asked"))):
-                for a in asked:
+                for a in asked or []:
                     start, end = a["start"], a["end"]
                     if a["kind"] == COMPARE:
                         rows.append((a["key"], doc_id, start, end, text[start:end]))
@@ -233,7 +237,8 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, crowd: int = CROWD)
                   .applyInPandas(lambda rows: _settle(rows, crowd), "doc_id bigint, start int, end int, kind int, key bigint"), "passage-marks")
     asked = (found.filter(F.col("kind") != SETTLED).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "end", "kind", "key")).alias("asked")))
-    pieces = texts.join(asked, "doc_id").mapInArrow(cut, "key bigint, doc_id bigint, start int, end int, piece binary")
+    # An outer join, so that a later join of all texts by doc_id can use the same shuffle.
+    pieces = _keyed_texts(docs).join(asked, "doc_id", "left").mapInArrow(cut, "key bigint, doc_id bigint, start int, end int, piece binary")
     compared = (pieces.repartition("key").sortWithinPartitions("key")
                 .mapInPandas(compare, "doc_id bigint, start int, end int"))
     spans = found.filter(F.col("kind") == SETTLED).select("doc_id", "start", "end").unionByName(compared)
@@ -242,8 +247,7 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, crowd: int = CROWD)
 
 def without_repeated_passages(docs: DataFrame, *, length: int = 50, crowd: int = CROWD) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and rest (the bytes that stay) of every row of ``docs``."""
-    spans = saved(repeated_passages(docs, length=length, crowd=crowd), "passage-spans")
-    rows = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(spans, "doc_id", "left")
+    rows = _keyed_texts(docs).join(repeated_passages(docs, length=length, crowd=crowd), "doc_id", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
