@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tutorflow.functions.common import currency_code
 from tutorflow.operators import changefeed as cf
 from tutorflow.plans.enrollments import CURRENT_COLUMNS, ENROLLMENT_PAYLOAD, shape_changes
-from tutorflow.streaming.common import changelog_writer, hours, latest_from_changelog, read_landing, run
+from tutorflow.streaming.common import changelog_writer, read_landing, run
 
 
 def start_enrollment_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -36,12 +36,21 @@ def read_enrollments(spark: SparkSession, target: str) -> DataFrame:
 REVENUE_COLUMNS = ["currency", "n_settled", "gross", "refunds", "net"]
 
 
-def revenue_by_currency(payments: DataFrame, repeat_window_h: float = 24) -> DataFrame:
-    """Running settled totals per currency.  Webhook repeats share the
-    provider reference and all values but the id, and arrive together in
-    payment-time order; they are dropped within ``repeat_window_h``."""
-    once = (payments.withWatermark("paid_ts", hours(repeat_window_h))
-            .dropDuplicatesWithinWatermark(["provider_ref"]))
+PAYMENT_SCHEMA = "provider_ref STRING, payment_id BIGINT, currency STRING, status STRING, amount DECIMAL(14,2)"
+
+
+def payments_once(payments: DataFrame) -> DataFrame:
+    """The payment with the smallest id per provider reference; webhook repeats share it.
+
+    On a stream the state holds one row per reference and never expires, so a
+    repeat is told apart however late it arrives."""
+    row = F.struct("payment_id", "currency", "status", "amount")
+    once = payments.groupBy("provider_ref").agg(F.min_by(row, "payment_id").alias("p"))
+    return once.select("provider_ref", "p.*")
+
+
+def revenue_by_currency(once: DataFrame) -> DataFrame:
+    """Settled totals per currency of payments that are there once."""
     settled = once.filter(F.col("status").isin("succeeded", "refunded"))
     amount = F.col("amount")
     g = settled.groupBy(currency_code("currency").alias("currency")).agg(
@@ -53,10 +62,13 @@ def revenue_by_currency(payments: DataFrame, repeat_window_h: float = 24) -> Dat
 
 def start_revenue(spark: SparkSession, landing: str, out: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    r = revenue_by_currency(read_landing(spark, landing, "payments"))
-    writer = r.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
+    """Log the payments that count after each micro-batch."""
+    once = payments_once(read_landing(spark, landing, "payments"))
+    writer = once.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
     return run(writer, checkpoint, available_now)
 
 
 def read_revenue(spark: SparkSession, out: str) -> DataFrame:
-    return latest_from_changelog(spark, out, ["currency"]).select(*REVENUE_COLUMNS)
+    """Totals after the latest micro-batch."""
+    log = spark.read.schema(PAYMENT_SCHEMA).parquet(out)
+    return revenue_by_currency(payments_once(log)).select(*REVENUE_COLUMNS)

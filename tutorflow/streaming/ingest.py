@@ -5,8 +5,9 @@ appended to the quarantine sink with their reason, and accepted rows
 are reduced to the earliest copy per event id and appended to the clean
 table (partitioned by event date) unless that event id is already there.
 Files land in arrival order, so a copy kept earlier is also the earliest
-received.  The check reads only the event ids of the dates the batch
-touches; a replayed batch finds its rows already written and adds none.
+received.  The check reads the event ids of all dates, as a redelivery can
+carry another event time; a replayed batch finds its rows already written
+and adds none.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from tutorflow.plans.events import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_events, va
 from tutorflow.streaming.common import read_landing, run
 
 
-def _existing_ids(spark: SparkSession, clean_path: str, dates: list) -> DataFrame | None:
+def _existing_ids(spark: SparkSession, clean_path: str) -> DataFrame | None:
     try:
-        table = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
-    except AnalysisException:
-        return None
-    return table.filter(F.col("event_date").isin(dates)).select("event_id")
+        return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select("event_id")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_path: str,
@@ -35,13 +37,11 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_pat
     (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
     fresh = clean_events(accepted)
-    dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
-    if dates:
-        existing = _existing_ids(spark, clean_path, dates)
-        if existing is not None:
-            fresh = fresh.join(existing, "event_id", "left_anti")
-        (fresh.select(*CLEAN_COLUMNS).hint("rebalance", "event_date")
-         .write.mode("append").partitionBy("event_date").parquet(clean_path))
+    existing = _existing_ids(spark, clean_path)
+    if existing is not None:
+        fresh = fresh.join(existing, "event_id", "left_anti")
+    (fresh.select(*CLEAN_COLUMNS).hint("rebalance", "event_date")
+     .write.mode("append").partitionBy("event_date").parquet(clean_path))
     batch.unpersist()
 
 
