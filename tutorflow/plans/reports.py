@@ -275,8 +275,10 @@ def write_daily_kpis(spark: SparkSession, report: DataFrame, path: str) -> DataF
 def _read_report(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(KPI_SCHEMA).parquet(path).select(*KPI_COLUMNS, "month")
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 KPI_TABLES = {

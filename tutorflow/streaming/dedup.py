@@ -54,8 +54,10 @@ def _state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | N
         return None
     try:
         return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, state_path: str,
