@@ -139,6 +139,13 @@ def test_quality_measures_and_empty_table(spark, docs):
     assert quality.with_quality(quality.text_measures(docs.limit(0))).count() == 0
 
 
+def test_clean_texts_stay_among_many_bad_ones(spark):
+    clean = [" ".join(f"word{k}x{i}" for i in range(30)) for k in range(5)]
+    rows = list(enumerate([*clean, *["too short"] * 95]))
+    found = quality.with_quality(quality.text_measures(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(5))
+
+
 def test_repeated_blocks_of_lines_go_from_the_later_document(spark):
     block = "\n".join(" ".join(WORDS[k:k + 6]) for k in range(4))
     rows = [(1, f"own start\n{block}", "k"), (2, f"other\n{block}\nend", "k"), (3, "other\nends", "k"), (None, block, "k"), (4, None, "k")]

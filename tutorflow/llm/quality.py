@@ -19,6 +19,8 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 # Share of a rule's votes that are right at least.
 LEAST_RIGHT = 0.8
+# Probability that a text on which no rule votes is good.
+WITHOUT_VOTES = 0.95
 
 
 def _joined_with_next(hashes: str, step: int) -> Column:
@@ -91,7 +93,7 @@ def rule_weights(votes: DataFrame, rules: list[str], rounds: int = 20) -> tuple[
     nothing.  No rule's accuracy may fall below LEAST_RIGHT, or a fault that only
     one rule sees would come to count as good."""
     patterns = [(tuple(row[rule] for rule in rules), row["count"]) for row in votes.groupBy(*rules).count().collect()]
-    good = [0.1 if any(pattern) else 0.95 for pattern, _ in patterns]
+    good = [0.1 if any(pattern) else WITHOUT_VOTES for pattern, _ in patterns]
     start, weights = 0.0, {}
     for _ in range(rounds):
         of_good = sum(n * p for (_, n), p in zip(patterns, good)) + 1
@@ -104,7 +106,7 @@ def rule_weights(votes: DataFrame, rules: list[str], rounds: int = 20) -> tuple[
             rates = [min(0.99, (votes - right + 0.1) / of_good), min(0.99, (right + 0.4) / of_bad)]
             weights[rule] = math.log(rates[0] / rates[1])
         odds = [start + sum(weights[rule] for rule, vote in zip(rules, pattern) if vote) for pattern, _ in patterns]
-        good = [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) if any(pattern) else 0.95
+        good = [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) if any(pattern) else WITHOUT_VOTES
                 for x, (pattern, _) in zip(odds, patterns)]
     return start, weights
 
@@ -113,14 +115,16 @@ def with_quality(measures: DataFrame, *, least: float = 0.5) -> DataFrame:
     """``measures`` with base_failed, quality (the probability of a good text) and kept.
 
     base_failed marks texts of fewer than 20 words or with over 30 % of their
-    words in repeated windows; they are never kept."""
+    words in repeated windows; they are never kept.  The quality of a text
+    without votes is WITHOUT_VOTES, however many other texts are bad."""
     rules = quality_rules()
     start, weights = rule_weights(measures.select(*[vote.alias(rule) for rule, vote in rules.items()]), list(rules))
     odds = F.lit(start)
     for rule, vote in rules.items():
         odds = odds + F.when(vote, weights[rule]).otherwise(0.0)
+    quality = F.when(F.greatest(*rules.values()), 1 / (1 + F.exp(-odds))).otherwise(WITHOUT_VOTES)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (measures.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-odds)))
+    return (measures.withColumn("base_failed", failed).withColumn("quality", quality)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least)))
 
 
