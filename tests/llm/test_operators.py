@@ -109,6 +109,16 @@ def test_packing_holds_every_token_once(docs, rows):
     assert all(n & (n - 1) == 0 for n in ends.values())
 
 
+def test_packing_knows_special_tokens_inside_a_text(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "one  <|endoftext|> two<|endoftext|><|endoftext|>\n <|endoftext"  # made up for the test
+    ids = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert ids.count(50256) == 3
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    pieces = packing.packed(docs, f"{folder}/{packing.VOCABULARY}", window=len(ids) + 1).collect()
+    assert [(p.doc_tokens, p.ids_crc32) for p in pieces] == [(len(ids) + 1, zlib.crc32(np.array([*ids, 0], np.uint32).tobytes()))]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(3)
     rows = [(k, rng.choice(["a", "b", "c", None]), rng.randint(1, 300)) for k in range(2000)] + [(9999, "tiny", 7)]

@@ -27,6 +27,8 @@ from tutorflow.llm.common import read_documents, whole_text
 # The vocabulary's rule for splitting text before pairs are merged.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Tokens of the vocabulary that are one id also where a text holds them; the rank file lacks them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Id that ends every document.
 END_ID = 0
 # A shard is closed when it holds so many tokens.
@@ -41,7 +43,7 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens=SPECIAL_TOKENS,
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -162,12 +164,12 @@ def packed(docs: DataFrame, vocabulary: str, *, window: int = 1024) -> DataFrame
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoding = _encoding(ranks.value)
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         doc_ids, ids, tokens = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = np.array(encode(text.as_py()) + [END_ID], np.uint32)
+                found = np.array(encoding.encode(text.as_py(), allowed_special="all") + [END_ID], np.uint32)
                 doc_ids.append(doc_id)
                 ids.append(found)
                 tokens += len(found)
