@@ -141,6 +141,19 @@ def test_secret_spans_by_place(spark):
     assert base == {0: [("assign", 16, 30), ("hex", 31, 63)], 1: [], 2: [("access", 0, 22)], 3: []}
 
 
+def test_random_keys_of_each_encoding_are_found(spark):
+    rng = random.Random(5)  # made-up keys for the test
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    key = lambda letters, *sizes: "-".join("".join(rng.choices(letters, k=n)) for n in sizes)
+    keys = [key(*form) for form in [
+        ("0123456789ABCDEF", 32), ("0123456789ABCDEF", 64), ("0123456789abcdef", 8, 4, 4, 4, 12), ("0123456789ABCDEF", 8, 4, 4, 4, 12),
+        (upper + "234567", 32), (lower + "0123456789", 32), (upper + "0123456789", 32), (upper + "0123456789", 5, 5, 5, 5, 5),
+        (upper + lower + "0123456789", 40), (upper + lower + "0123456789+/", 40), (upper + lower + "0123456789-_", 40)]]
+    docs = spark.createDataFrame([(k, f"see {x} here") for k, x in enumerate(keys)], "doc_id bigint, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.more or []] for r in secret_scan.secret_spans(docs).collect()}
+    assert found == {k: [(4, 4 + len(x))] for k, x in enumerate(keys)}
+
+
 def test_quality_measures_and_empty_table(spark, docs):
     line = " ".join(WORDS[:9])
     rows = [(1, f"{line}\n{line}\n$ x"), (2, None)]

@@ -27,8 +27,10 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A
 # Characters of each encoding, in order; the first that holds all of a run's characters is inferred.
 ALPHABETS = {
     "hex": "0123456789abcdef",
+    "upper_hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "upper_base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 }
@@ -77,8 +79,10 @@ def randomness(candidates: DataFrame) -> DataFrame:
     Each test gives a normal deviate under randomness: the alphabet's
     chi-squared (cube-root transform), the number of runs above and below the
     alphabet's middle, and the serial correlation of places in the alphabet.  The
-    least of the three p-values counts, times three."""
-    key = F.rtrim(F.col("match"), F.lit("="))
+    least of the three p-values counts, times three.  Hyphens are left out, as
+    they often only divide a key into groups; the rest of a random string is
+    random too."""
+    key = F.replace(F.rtrim(F.col("match"), F.lit("=")), F.lit("-"), F.lit(""))
     encoding, alphabet = F.lit("base64"), F.lit(ALPHABETS["base64"])
     for name, letters in reversed(ALPHABETS.items()):
         fits = key.rlike("^[" + letters.replace("-", r"\\-").replace("\\\\", "\\") + "]+$")
