@@ -199,3 +199,22 @@ def test_language_model_prefers_text_like_its_own(spark, docs, rows):
     wanted = sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in (b"river", b"stone", b"cloud", None))
     assert found[901].base_score == pytest.approx(wanted) and found[901].n_known == 4 and found[900].n_known == 1
     assert found[901].score > found[900].score and found[900].train_tokens == total
+
+
+@pytest.mark.parametrize("known", [40, 3_000_000])
+def test_language_model_learns_from_every_ngram(docs, rows, monkeypatch, known):
+    monkeypatch.setattr(language_model, "TRIE_GRAMS", known)
+    def grams(text):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        return [int(g).to_bytes(8, "big")[2:] for g in language_model.character_grams(data, np.array([0, len(data)]))[0]]
+    ends = collections.Counter(g[k:] for r in rows if r[0] % 3 for g in grams(r[1]) for k in range(6))
+    followers = collections.defaultdict(list)
+    for end, n in ends.items():
+        followers[end[:-1]].append(n)
+    def chance(gram):
+        if not gram:
+            return 1 / 256
+        after = followers.get(gram[:-1], [])
+        return (ends[gram] + len(after) * chance(gram[1:])) / (sum(after) + len(after)) if after else chance(gram[1:])
+    found = {r.doc_id: r.score for r in language_model.scored_texts(docs, "doc_id % 3 <> 0").collect()}
+    assert found == {r[0]: pytest.approx(sum(np.log10(chance(g)) for g in grams(r[1])), rel=1e-3) for r in rows}

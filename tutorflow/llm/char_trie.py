@@ -1,10 +1,10 @@
-"""A character n-gram model in a trie of Elias-Fano levels.
+"""Smoothed probabilities of character n-grams, and a trie of Elias-Fano levels for them.
 
-Level k holds the k-grams in order; a node's successors are neighbours on the
-next level.  Where they start is a monotone sequence and stored by Elias-Fano:
-low bits as they are, high bits as the gaps of a bit vector.  Probabilities are
-quantised to one byte.  The whole trie is one block of bytes that is mapped
-into memory.
+Level k holds the first k characters of the n-grams in order; a node's successors
+are neighbours on the next level.  Where they start is a monotone sequence and
+stored by Elias-Fano: low bits as they are, high bits as the gaps of a bit vector.
+Probabilities are quantised to two bytes.  The whole trie is one block of bytes
+that is mapped into memory.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 
 ORDER = 6
 # Nearest probability is 10 to the power of minus code / STEPS_PER_TEN.
-STEPS_PER_TEN = 32
+STEPS_PER_TEN = 2048
 
 
 class EliasFano:
@@ -48,45 +48,40 @@ for _byte in range(256):
     _SELECT[_byte, :len(_places)] = _places
 
 
-def smoothed_levels(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys, log10 probability and log10 weight of what isn't seen after them, of each level.
-
-    ``grams`` are ORDER bytes each, the last byte lowest.  A level's estimate is
-    mixed with that of the next shorter context in proportion to how many
-    different characters followed the context (Witten-Bell)."""
-    suffix = lambda keys, k: keys & np.uint64((1 << 8 * k) - 1)
-    keys = [np.unique(grams)]
-    for k in range(ORDER - 1, 0, -1):  # the start and the end of every gram have nodes too
-        keys.append(np.union1d(suffix(keys[-1], k), keys[-1] >> np.uint64(8)))
-    levels, shorter = [], None
-    for k, own in enumerate(reversed(keys), 1):
-        held = np.bincount(np.searchsorted(own, suffix(grams, k)), counts, len(own))
-        context, of = np.unique(own >> np.uint64(8), return_inverse=True)
+def smoothed(grams: np.ndarray, counts: np.ndarray, lengths: range,
+             shorter: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The grams' ends of the last of ``lengths``, in order, and each one's probability after its context.
+
+    The last byte of a gram is the lowest.  A length's estimate is mixed with that
+    of the next shorter context in proportion to how many different characters
+    followed the context (Witten-Bell).  ``shorter`` is the result for the length
+    before the first.  All grams that share a context must be there, also those
+    of count 0 whose probability is wanted."""
+    ends = lambda keys, k: keys & np.uint64((1 << 8 * k) - 1)
+    for k in lengths:
+        own, at = np.unique(ends(grams, k), return_inverse=True)
+        held = np.bincount(at, counts, len(own))
+        _, of = np.unique(own >> np.uint64(8), return_inverse=True)
         total, kinds = np.bincount(of, held), np.bincount(of, held > 0)
         unseen = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        lower = 1 / 256 if shorter is None else shorter[1][np.searchsorted(shorter[0], suffix(own, k - 1))]
-        levels.append((own, held / np.maximum(total + kinds, 1)[of] + unseen[of] * lower, context, unseen))
-        shorter = levels[-1]
-    return levels
-
-
-def build_trie(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    """The trie's bytes.  The unseen weight of a k-gram lies with its node on level k."""
-    levels = smoothed_levels(grams, counts)
-    quantised = lambda p: np.clip(np.rint(-np.log10(np.maximum(p, 1e-9)) * STEPS_PER_TEN), 0, 255).astype(np.uint8)
-    arrays: dict[str, np.ndarray] = {"root": quantised(levels[0][3])}
-    for k, (keys, p, _, _) in enumerate(levels, 1):
+        lower = 1 / 256 if shorter is None else shorter[1][np.searchsorted(shorter[0], ends(own, k - 1))]
+        shorter = own, held / np.maximum(total + kinds, 1)[of] + unseen[of] * lower
+    return shorter
+
+
+def build_trie(grams: np.ndarray, scores: np.ndarray) -> bytes:
+    """The trie's bytes, from different grams in order and their log10 probabilities."""
+    levels = [grams]
+    for _ in range(ORDER - 1):
+        levels.insert(0, np.unique(levels[0] >> np.uint64(8)))
+    arrays: dict[str, np.ndarray] = {}
+    for k, keys in enumerate(levels, 1):
         arrays[f"char{k}"] = (keys & np.uint64(255)).astype(np.uint8)
-        arrays[f"p{k}"] = quantised(p)
         if k < ORDER:
-            after, unseen = levels[k][2], levels[k][3]
-            weight = np.ones(len(keys))
-            at = np.searchsorted(keys, after)
-            weight[at] = unseen
-            arrays[f"unseen{k}"] = quantised(weight)
-            starts = np.searchsorted(levels[k][0] >> np.uint64(8), np.append(keys, keys[-1] + np.uint64(1)))
+            starts = np.searchsorted(levels[k] >> np.uint64(8), np.append(keys, keys[-1] + np.uint64(1)))
             arrays[f"low{k}"], arrays[f"high{k}"], low_bits = EliasFano.parts(starts.astype(np.int64))
             arrays[f"bits{k}"] = np.array([low_bits], np.uint8)
+    arrays["p"] = np.clip(np.rint(-scores * STEPS_PER_TEN), 0, 65535).astype(np.uint16).view(np.uint8)
     out = io.BytesIO()
     head = ";".join(f"{name}:{len(a)}" for name, a in arrays.items()).encode()
     out.write(len(head).to_bytes(4, "little") + head)
@@ -111,7 +106,7 @@ class CharTrie:
             at += int(n)
         self.starts = [None] + [EliasFano(self.part[f"low{k}"], self.part[f"high{k}"], int(self.part[f"bits{k}"][0]))
                                 for k in range(1, ORDER)]
-        self.known = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.float32)
+        self.known = np.full(1 << 20, ~np.uint64(0)), np.zeros(1 << 20, np.float32)
 
     def _successor(self, level: int, node: np.ndarray, char: np.ndarray) -> np.ndarray:
         """The node for ``char`` among the successors of ``node`` (-1 if none), by halving their range."""
@@ -130,20 +125,11 @@ class CharTrie:
         return np.where(hit, low, -1)
 
     def search(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last character after the others."""
-        chars = [((grams >> np.uint64(8 * k)) & np.uint64(255)).astype(np.uint8) for k in range(ORDER)]
-        result, open_ = np.zeros(len(grams)), np.ones(len(grams), bool)
-        for length in range(ORDER, 0, -1):  # the longest context first, then ever shorter ones
-            node = np.zeros(len(grams), np.int64)
-            for level in range(length - 1):
-                node = self._successor(level, node, chars[length - 1 - level])
-            last = self._successor(length - 1, node, chars[0])
-            hit = open_ & (last >= 0)
-            result[hit] -= self.part[f"p{length}"][last[hit]]
-            open_ &= ~hit
-            weight = self.part["root"][np.zeros(len(node), np.int64)] if length == 1 else self.part[f"unseen{length - 1}"][np.maximum(node, 0)]
-            result -= np.where(open_ & (node >= 0), weight, 0)
-        return (result - open_ * STEPS_PER_TEN * np.log10(256)) / STEPS_PER_TEN
+        """log10 probability of each gram's last character after the others; NaN if the trie lacks the gram."""
+        node = np.zeros(len(grams), np.int64)
+        for level in range(ORDER):
+            node = self._successor(level, node, ((grams >> np.uint64(8 * (ORDER - 1 - level))) & np.uint64(255)).astype(np.uint8))
+        return np.where(node >= 0, self.part["p"].view(np.uint16)[np.maximum(node, 0)] / -STEPS_PER_TEN, np.nan)
 
     def score(self, grams: np.ndarray) -> np.ndarray:
         """Like ``search``; results of grams seen before are kept in a table of fixed size."""
