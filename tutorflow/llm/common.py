@@ -40,3 +40,17 @@ def saved(frame: DataFrame, job: str) -> DataFrame:
 def bucket_of(column: str, buckets: Column | int, seed: int = 0) -> Column:
     """A bucket number from a hash of the column."""
     return F.pmod(F.xxhash64(F.lit(seed), F.col(column)), F.lit(buckets) if isinstance(buckets, int) else buckets)
+
+
+# Ids that are sent to every task at most, about 32 MB.
+SENT_IDS = 2_000_000
+
+
+def by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows whose doc_id is in ``ids`` (how="left_semi") or is not (how="left_anti").
+
+    ``ids`` is a written table of one column doc_id.  If it is short, every
+    task gets it and the rows, which may hold whole texts, stay where they
+    are; if not, both sides are shuffled."""
+    short = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
+    return rows.join(F.broadcast(ids) if short else ids, "doc_id", how)

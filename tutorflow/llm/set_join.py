@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tutorflow.llm.common import read_documents, saved, whole_text
+from tutorflow.llm.common import by_ids, read_documents, saved, whole_text
 from tutorflow.llm.components import connected_components
 from tutorflow.llm.hashing import blocks, mixed, shingle_sets, text_buffers
 
@@ -197,8 +197,9 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int =
     some = digests.filter("n_shingles > 0")
     alike = ["n_shingles", "set_a", "set_b"]
     firsts = saved(some.groupBy(*alike).agg(F.min("doc_id").alias("doc_id")), "join-firsts")
-    near = saved(may_have_partner(some.join(firsts.select("doc_id"), "doc_id", "left_semi"), percent), "join-candidates")
-    sets = shingle_tables(docs.join(near, "doc_id", "left_semi"), shingle_words)
+    copies = saved(some.select("doc_id").join(firsts.select("doc_id"), "doc_id", "left_anti"), "join-copies")
+    near = saved(may_have_partner(by_ids(some, copies, "left_anti"), percent), "join-candidates")
+    sets = shingle_tables(by_ids(docs, near, "left_semi"), shingle_words)
 
     prefixes = saved(rare_first(sets, percent), "join-prefixes")
     members = saved(grouped(prefixes), "join-groups")
