@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tutorflow.llm import set_join
+from tutorflow.llm import minhash, set_join
 
 WORDS = "alpha beta gamma delta river stone cloud green seven lamp orbit quiet maple frost ember".split()
 
@@ -66,6 +66,12 @@ def test_groups_equal_all_pairs(spark, size, percent):
     assert len({leader for _, leader in wanted.values()}) < len(wanted) - 20
 
 
+def test_minhash_groups_equal_all_pairs(spark):
+    rows = made_up(7)
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == all_pairs(rows, 5, 80)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, token string, n int")
     assert set_join.similar_documents(docs).collect() == []

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutorflow.llm.common import read_documents, saved, whole_text
+from tutorflow.llm.common import by_ids, read_documents, saved, whole_text
 from tutorflow.llm.components import connected_components
 from tutorflow.llm.hashing import blocks, mixed, shingle_sets, text_buffers
+from tutorflow.llm.set_join import grouped, pairs_between_parts, rare_first, shingle_tables, similar_pairs
 
 HASHES, ROWS = 128, 4
 # Five standard errors of the estimate below the wanted similarity.
@@ -114,10 +115,11 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     ignored.
 
     Documents with equal sets first become one.  In each band's bucket every
-    document is then compared with the bucket's first one, and only those
-    that end up in another component with the rest of the bucket: a large
-    group of copies costs as many comparisons as it has members, and no
-    candidate pair of different components stays unchecked."""
+    document is then compared with the bucket's first one: a large group of
+    copies costs as many comparisons as it has members.  Where that leaves
+    a bucket in several components, its documents are compared again if
+    they also share a rare shingle, as similar ones must; texts that only
+    share a template do not meet."""
     docs = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
     rows = saved(sketches(docs, shingle_words), "minhash-sketches")
     some = rows.filter("n_shingles > 0")
@@ -141,13 +143,12 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 
     placed = (buckets.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("part")))
-    main = placed.groupBy("band").agg(F.min_by("part", "doc_id").alias("main"), F.min("part").alias("low"), F.max("part").alias("high"))
-    open_ = saved(placed.join(main.filter("low < high").select("band", "main"), "band"), "minhash-open")
-    apart = open_.filter("part <> main").select("band", F.col("doc_id").alias("x"), F.col("part").alias("x_part"))
-    rest = (open_.join(apart, "band").filter("part <> x_part")
-            .select(F.greatest("doc_id", "x").alias("a"), F.least("doc_id", "x").alias("b")).distinct()
-            .join(near, ["a", "b"], "left_anti"))
-    more = confirmed(likely(rest), docs, shingle_words, percent)
+    unsettled = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    open_ = saved(placed.join(unsettled.select("band"), "band").select("doc_id").distinct(), "minhash-open")
+    sets = shingle_tables(by_ids(docs, open_, "left_semi"), shingle_words)
+    prefixes = saved(rare_first(sets, percent), "minhash-prefixes")
+    more = similar_pairs(pairs_between_parts(prefixes, saved(grouped(prefixes), "minhash-groups"), sets, parts, percent),
+                         sets, percent)
     groups = connected_components(links.unionByName(more))
 
     found = (some.select("doc_id", "n_shingles", "set_a", "set_b")
