@@ -1,6 +1,7 @@
 """Joins Spark has no direct operator for.
 
 * ``asof_lookup``: the right row in force at each left row's time.
+* ``latest_before``: the same for two large tables, with keys of any size.
 * ``binned_range_join``: left points inside right ranges, same key.
 * ``overlap_pairs``: pairs of rows of one key whose date ranges overlap.
 
@@ -68,6 +69,31 @@ def asof_lookup(left: DataFrame, intervals: DataFrame, left_by: str, left_ts: st
     return joined.select(*left.columns, from_col, *picked)
 
 
+def latest_before(left: DataFrame, right: DataFrame, by: str, left_ts: str, right_ts: str, value: str,
+                  bin_seconds: int = 86_400) -> DataFrame:
+    """``left`` with ``value`` of the latest right row of its key at or before its time, however old; else null.
+
+    ``right`` holds one row per (by, right_ts) and no null values.  Both
+    sides are cut into time bins and only rows of one key and bin are put
+    in order together, so a key with very many rows is spread over tasks.
+    What lies before a bin is carried into it from one summary row per bin."""
+    left_bins = left.select(by, time_bin(left_ts, bin_seconds).alias("_bin"))
+    rows = right.filter(F.col(by).isNotNull()).select(
+        by, time_bin(right_ts, bin_seconds).alias("_bin"), F.col(right_ts).alias("_ts"), F.col(value).alias("_value"))
+    ends = rows.groupBy(by, "_bin").agg(F.max_by("_value", "_ts").alias("_end"))
+    earlier = Window.partitionBy(by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ends.unionByName(left_bins.distinct().withColumn("_end", F.lit(None)))
+               .groupBy(by, "_bin").agg(F.max("_end").alias("_end"))
+               .select(by, "_bin", F.last("_end", ignorenulls=True).over(earlier).alias("_carried")))
+    in_bin = Window.partitionBy(by, "_bin").orderBy("_ts", "_is_left").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = (left.select(by, time_bin(left_ts, bin_seconds).alias("_bin"), F.col(left_ts).alias("_ts"),
+                        F.struct(*left.columns).alias("_row"), F.lit(True).alias("_is_left"))
+            .unionByName(rows.withColumn("_is_left", F.lit(False)), allowMissingColumns=True))
+    found = both.withColumn("_value", F.last("_value", ignorenulls=True).over(in_bin)).filter("_is_left")
+    return (found.join(carried, [by, "_bin"], "left")
+            .select("_row.*", F.coalesce("_value", "_carried").alias(value)))
+
+
 def binned_range_join(points: DataFrame, ranges: DataFrame, point_key: str, point_ts: str,
                       range_key: str, start: str, end: str, bin_seconds: int = 3_600,
                       end_inclusive: bool = False, how: str = "inner") -> DataFrame:
