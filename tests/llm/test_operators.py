@@ -119,6 +119,34 @@ def test_packing_knows_special_tokens_inside_a_text(spark):
     assert [(p.doc_tokens, p.ids_crc32) for p in pieces] == [(len(ids) + 1, zlib.crc32(np.array([*ids, 0], np.uint32).tobytes()))]
 
 
+def test_packing_long_white_space_and_an_empty_table(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/{packing.VOCABULARY}"
+    texts = [" " * 5_000_000, "\n" * 1_000_000 + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    pieces = packing.packed(docs, path).collect()
+    tokenizer = Tokenizer.from_file(path)
+    for k, text in enumerate(texts):
+        n = len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+        assert {p.doc_tokens for p in pieces if p.doc_id == k} == {n} and sum(p.length for p in pieces if p.doc_id == k) == n
+    assert packing.packed(docs.limit(0), path).collect() == []
+
+
+def test_packing_keeps_copies_apart_and_neighbours_together(spark):
+    rng = random.Random(6)  # texts of 30 made-up topics, each with its own words, three copies of every text
+    topics = [["".join(rng.choices("bdfgklmnprstvz", k=2)) + rng.choice(["onia", "ark", "ule"]) for _ in range(12)] for _ in range(30)]
+    rows = [(k, " ".join(rng.choices(topics[k % 30], k=60))) for k in range(600)] * 3
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)
+    windows = collections.defaultdict(list)
+    for p in packing.packed(docs, f"{os.environ['TOKENIZER_DIR']}/{packing.VOCABULARY}").collect():
+        windows[p.sequence_id].append((p.doc_id, p.start))
+    full = [w for w in windows.values() if len(w) > 3]
+    # A document that ends where its copy starts may meet it at a window's edge only.
+    repeated = sum(len({d for d, _ in w}) < len(w) for w in full)
+    together = [max(collections.Counter(d % 30 for d, _ in w).values()) / len(w) for w in full]
+    assert repeated <= len(full) / 50 and sum(together) / len(together) > 0.5
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(3)
     rows = [(k, rng.choice(["a", "b", "c", None]), rng.randint(1, 300)) for k in range(2000)] + [(9999, "tiny", 7)]

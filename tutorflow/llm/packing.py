@@ -1,52 +1,40 @@
 """Pack documents into training sequences next to documents like them.
 
-Each task splits its documents into shards and builds a BM25 inverted
-index over each shard's token ids.  A window starts with a seed document;
-the index returns its nearest unused neighbours, which fill the window one
-after another.  The last one is cut where the window ends, and its rest is
-the next seed, so windows are full.
+Documents are first put in an order in which those that share rare terms
+lie together, wherever they come from.  Each task splits its part into
+shards and builds a BM25 inverted index over each shard's token ids.  A
+window starts with a seed document; the index returns its nearest unused
+neighbours, which fill the window one after another.  The last one is cut
+where the window ends, and its rest is the next seed, so windows are full.
 """
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutorflow.llm.common import read_documents, whole_text
+from tutorflow.llm.byte_bpe import byte_bpe
+from tutorflow.llm.common import read_documents, saved, whole_text
 
-# The vocabulary's rule for splitting text before pairs are merged.
-SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# Tokens of the vocabulary that are one id also where a text holds them; the rank file lacks them.
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+VOCABULARY = "byte_bpe_50k.json"
 # Id that ends every document.
 END_ID = 0
 # A shard is closed when it holds so many tokens.
-SHARD_TOKENS = 2_000_000
-# Rarest terms of a seed that the index is asked for.
-QUERY_TERMS = 24
+SHARD_TOKENS = 500_000
+# Terms drawn from each document to put it next to others that hold them.
+KEYS = 3
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens=SPECIAL_TOKENS,
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-
-
 class Bm25Shard:
     """Inverted index of one shard: for each term the documents and their weights."""
 
@@ -69,10 +57,8 @@ class Bm25Shard:
         self.n = len(ids)
 
     def neighbours(self, seed: int, free: np.ndarray) -> np.ndarray:
-        """Documents that are still free and share a query term, nearest first."""
+        """Documents that are still free and share a term with the seed, nearest first."""
         terms = self.terms[self.of_doc[seed]:self.of_doc[seed + 1]]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self.held[terms], QUERY_TERMS)[:QUERY_TERMS]]
         n = self.held[terms]
         at = np.arange(n.sum()) + np.repeat(self.starts[terms] - np.cumsum(n) + n, n)
         scores = np.bincount(self.docs[at], self.weights[at], self.n) * free
@@ -87,12 +73,14 @@ class Packer:
         self.window, self.sequence, self.used = window, first_sequence, 0
         self.rows: list[tuple] = []
         self.open: list[tuple] = []
+        self.held: set[int] = set()  # contents of the open window
 
-    def place(self, doc_id, ids: np.ndarray) -> None:
+    def place(self, doc_id, ids: np.ndarray, content: int) -> None:
         start = 0
         while start < len(ids):
             length = min(len(ids) - start, self.window - self.used)
             self.open.append((doc_id, start, ids[start:start + length], len(ids)))
+            self.held.add(content)
             start, self.used = start + length, self.used + length
             if self.used == self.window:
                 self._close([self.window])
@@ -109,7 +97,7 @@ class Packer:
                 self.rows.append((doc_id, start, len(part), zlib.crc32(part.tobytes()), total, self.sequence, offset))
                 offset += len(part)
             self.sequence, offset = self.sequence + 1, 0
-        self.open, self.used = [], 0
+        self.open, self.used, self.held = [], 0, set()
 
     def finish(self) -> None:
         """The last window becomes sequences whose sizes are powers of two."""
@@ -123,66 +111,113 @@ class Packer:
 
 
 def pack_shard(packer: Packer, doc_ids: list, ids: list[np.ndarray]) -> None:
-    """Place every document of a shard, each after one that it resembles."""
+    """Place every document of a shard, each after one that it resembles.
+
+    A copy of a document that the open window holds waits for another
+    window as long as anything else is left."""
     index, free = Bm25Shard(ids), np.ones(len(ids), bool)
-    for seed in range(len(ids)):
-        current: int | None = seed if free[seed] else None
-        while current is not None:
-            windows = packer.sequence
-            free[current] = False
-            packer.place(doc_ids[current], ids[current])
-            following = None
-            for near in index.neighbours(current, free).tolist():
-                if packer.sequence != windows and packer.used == 0:
-                    break
-                windows = packer.sequence
-                free[near] = False
-                packer.place(doc_ids[near], ids[near])
-                if packer.sequence != windows:  # this one was cut: its rest is the next seed
-                    following = near
-                    break
-            current = None
-            if following is not None and packer.used:
-                near = index.neighbours(following, free)
-                current = int(near[0]) if len(near) else None
+    contents = [hash(x.tobytes()) for x in ids]
+    near: Iterator[int] = iter(())
+    for _ in ids:
+        found = next((k for k in near if free[k] and contents[k] not in packer.held), None)
+        if found is None:
+            left = np.flatnonzero(free).tolist()
+            found = next((k for k in left if contents[k] not in packer.held), left[0])
+            near = iter(())
+        window, alone = packer.sequence, not packer.open
+        free[found] = False
+        packer.place(doc_ids[found], ids[found], contents[found])
+        if alone or packer.sequence != window:  # it starts a window, or its rest does
+            near = iter(index.neighbours(found, free).tolist() if packer.open else ())
+
+
+def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id and token ids of each row, with END_ID behind them, written to the shared folder."""
+    with open(vocabulary, encoding="utf-8") as file:
+        text = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = byte_bpe(text.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                ids = [np.append(encoder.encode(t.as_py(), special=True), np.uint32(END_ID)) for t in part.column("text")]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))], names=["doc_id", "ids"])
+
+    rows = docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, "doc_id bigint, ids array<int>")
+    return saved(rows, "packing-ids")
+
+
+def term_order(tokens: DataFrame, seed: int = 23) -> np.ndarray:
+    """For each of KEYS draws the place of every id in a random order that favours rare ids.
+
+    A document's first id in such an order is its key: two documents get
+    the same one the likelier, the more of their rare ids they share.  One
+    count per id of the vocabulary is collected."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for batch in batches:
+            found = np.bincount(batch.column("ids").flatten().to_numpy(), minlength=len(total))
+            found[:len(total)] += total
+            total = found
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["id", "n"])
+
+    rows = tokens.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(max((row.id for row in rows), default=0) + 1)
+    counts[[row.id for row in rows]] = [row.n for row in rows]
+    rarity = np.where(counts > 1, np.log(counts.sum() + 1) - np.log(np.maximum(counts, 1)), 1e-9)
+    waits = np.random.default_rng(seed).exponential(size=(KEYS, len(counts))) / rarity
+    return np.argsort(np.argsort(waits, axis=1), axis=1).astype(np.int32)
 
 
 def packed(docs: DataFrame, vocabulary: str, *, window: int = 1024) -> DataFrame:
     """The pieces of all documents and the sequences they lie in.
 
-    ``docs`` holds doc_id and text; ``vocabulary`` is the path of a file of
-    byte-pair ranks that the calling process can read.  Returns one row per
-    piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id and
-    offset.  Every document ends with END_ID, so a null or empty text is one
-    token.  Repeated rows are packed as often as they occur, also rows
-    without doc_id.  Only the last tokens of a task's rows make sequences
-    shorter than ``window``, of sizes that are powers of two.
+    ``docs`` holds doc_id and text; ``vocabulary`` is the path of a
+    byte-level vocabulary that the calling process can read.  Returns one
+    row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id
+    and offset.  Every document ends with END_ID, so a null or empty text is
+    one token.  Repeated rows are packed as often as they occur, in
+    different windows where other documents are left, also rows without
+    doc_id.  Other columns are ignored.  Only the last tokens of a task's rows
+    make sequences shorter than ``window``, of sizes that are powers of two.
+
+    Memory holds one shard and the longest document at a time."""
+    tokens = encoded(docs, vocabulary)
+    order = docs.sparkSession.sparkContext.broadcast(term_order(tokens))
 
-    Documents stay in the partition that reads them; memory holds one shard
-    at a time."""
-    with open(vocabulary, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            starts = np.cumsum(ids.value_lengths().to_numpy()) - ids.value_lengths().to_numpy()
+            flat = ids.flatten().to_numpy()
+            keys = [np.minimum.reduceat(places[flat], starts) if len(flat) else np.zeros(0, np.int32) for places in order.value]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, keys)], names=["doc_id", "ids", *names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
         packer = Packer(window, TaskContext.get().partitionId() << 33)
-        doc_ids, ids, tokens = [], [], 0
+        doc_ids, ids, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = np.array(encoding.encode(text.as_py(), allowed_special="all") + [END_ID], np.uint32)
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 doc_ids.append(doc_id)
-                ids.append(found)
-                tokens += len(found)
-                if tokens >= SHARD_TOKENS:
+                ids.append(found.values.to_numpy().astype(np.uint32))
+                held += len(ids[-1])
+                if held >= SHARD_TOKENS:
                     pack_shard(packer, doc_ids, ids)
-                    doc_ids, ids, tokens = [], [], 0
+                    doc_ids, ids, held = [], [], 0
                     yield packer.take()
         if ids:
             pack_shard(packer, doc_ids, ids)
         packer.finish()
         yield packer.take()
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, PIECES)
+    names = [f"key{k}" for k in range(KEYS)]
+    alike = (tokens.mapInArrow(keyed, "doc_id bigint, ids array<int>, " + ", ".join(f"{name} int" for name in names))
+             .repartitionByRange(*names, F.xxhash64("doc_id")).sortWithinPartitions(*names, F.xxhash64("doc_id")))
+    return alike.select("doc_id", "ids").mapInArrow(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
