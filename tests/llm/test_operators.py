@@ -204,6 +204,31 @@ def test_repeated_blocks_of_lines_go_from_the_later_document(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "other\nend", 3: "other\nends", None: block, 4: None}
 
 
+def test_shared_blocks_equal_brute_force(spark):
+    rng = random.Random(9)
+    lines = [" ".join(rng.choices(WORDS, k=rng.choice([1, 3, 6, 6, 12]))) for _ in range(40)]
+    texts = []
+    for k in range(120):
+        own = [rng.choice([*lines, "", " "]) if rng.random() < 0.7 else f"own{k} {rng.random()}" for _ in range(rng.randint(0, 12))]
+        if texts and rng.random() < 0.6:  # blocks of an earlier text, in another order
+            old = rng.choice(texts).split("\n")
+            cuts = [old[i:i + 4] for i in range(0, len(old), 4)]
+            rng.shuffle(cuts)
+            own += [line for cut in cuts for line in cut]
+        texts.append("\n".join(own))
+    wanted, seen = {}, set()
+    for k, text in enumerate(texts):
+        own = [(i, line) for i, line in enumerate(text.split("\n")) if line.split()]
+        runs = {(i, j): tuple(line for _, line in own[i:j]) for i in range(len(own)) for j in range(i + 1, len(own) + 1)
+                if sum(len(line.split()) for _, line in own[i:j]) >= 10}
+        gone = {own[x][0] for (i, j), run in runs.items() if run in seen for x in range(i, j)}
+        seen.update(runs.values())
+        wanted[k] = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == wanted
+    assert sum(wanted[k] != text for k, text in enumerate(texts)) > 20
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)  # made-up texts; "grumblefoot" and "snarkwort" stand for insults
     def text(bad):

@@ -1,25 +1,33 @@
 """Line de-duplication by pairwise alignment.
 
-Documents that share a line are compared in pairs: each document with the
-earliest document that holds the line.  The lines they share are aligned
-in order (patience diff), and blocks of aligned lines that are long enough
-are deleted from the later document.
+A block is a run of consecutive lines with enough words; blank lines don't
+count.  Each document meets the earliest document that holds a block of
+its own.  The blocks the two share are aligned in order (patience diff)
+and deleted from the later document; blocks that changed places are found
+when the rest is aligned again.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
-from tutorflow.llm.common import read_documents, saved, whole_text, word_count
+from tutorflow.llm.common import read_documents, saved, whole_text
 
-# Words that an aligned block needs to be deleted, so that a short line
-# two authors both wrote stays.
+# Words that a block needs to be deleted, so that a short line two authors
+# both wrote stays.
 MIN_BLOCK_WORDS = 10
 
+BLOCKS = "doc_id bigint, block binary, place int, lines array<int>"
+
 
 def aligned(matches: list[tuple[int, int]]) -> list[int]:
     """Indexes of the longest run of (line here, line there) pairs that rises on both sides.
@@ -44,55 +52,89 @@ def aligned(matches: list[tuple[int, int]]) -> list[int]:
     return found[::-1]
 
 
-def deleted_lines(matches: list[tuple[int, int, int, int]], min_words: int) -> list[int]:
-    """Line numbers to delete, from (line, earlier document, line there, words)."""
-    by_pair: dict[int, list[tuple[int, int, int]]] = {}
-    for line, other, there, words in sorted(matches):
-        by_pair.setdefault(other, []).append((line, there, words))
+def shortest_blocks(words: list[int], least: int) -> list[tuple[int, int]]:
+    """First and last line of every run of ``least`` words or more that loses them without its first or last line.
+
+    Such runs cover every line of every longer run."""
+    found, start, total = set(), 0, 0
+    for end, n in enumerate(words):
+        total += n
+        while total - words[start] >= least:
+            total -= words[start]
+            start += 1
+        if total >= least:
+            found.add((start, end))
+    end, total = len(words) - 1, 0
+    for start in range(len(words) - 1, -1, -1):
+        total += words[start]
+        while total - words[end] >= least:
+            total -= words[end]
+            end -= 1
+        if total >= least:
+            found.add((start, end))
+    return sorted(found)
+
+
+def deleted_lines(matches: list[tuple[int, int, int, list[int]]]) -> list[int]:
+    """Line numbers to delete, from (place, earlier document, place there, lines) of each shared block."""
+    by_pair: dict[int, list[tuple[int, int, list[int]]]] = {}
+    for place, other, there, lines in matches:
+        by_pair.setdefault(other, []).append((place, there, list(lines)))
     gone: set[int] = set()
-    for pair in by_pair.values():
-        block: list[int] = []
-        size, previous = 0, None
-        for i in aligned([(line, there) for line, there, _ in pair]):
-            line, there, words = pair[i]
-            if previous is not None and (line - previous[0] > 2 or there - previous[1] > 2):
-                gone.update(block if size >= min_words else ())
-                block, size = [], 0
-            block.append(line)
-            size, previous = size + words, (line, there)
-        gone.update(block if size >= min_words else ())
+    for rest in by_pair.values():
+        rest.sort()
+        while rest:
+            for i in aligned([(place, there) for place, there, _ in rest]):
+                gone.update(rest[i][2])
+            rest = [block for block in rest if not gone.issuperset(block[2])]
     return sorted(gone)
 
 
+def line_blocks(docs: DataFrame, min_block_words: int) -> DataFrame:
+    """The shortest blocks of each document: digest, place among its lines that have words, and line numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                doc_ids, digests, places, numbers = [], [], [], []
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
+                    lines = text.as_py().encode().split(b"\n")
+                    sizes = [len(line.split()) for line in lines]
+                    own = [k for k, n in enumerate(sizes) if n]
+                    for first, last in shortest_blocks([sizes[k] for k in own], min_block_words):
+                        doc_ids.append(doc_id)
+                        places.append(first)
+                        numbers.append(own[first:last + 1])
+                        digests.append(xxhash.xxh3_128_digest(b"\n".join(lines[k] for k in numbers[-1])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(places, pa.int32()),
+                     pa.array(numbers, pa.list_(pa.int32()))], names=[c.split()[0] for c in BLOCKS.split(", ")])
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, BLOCKS)
+
+
+@F.pandas_udf(ArrayType(BooleanType()))
+def _marks(found: pd.Series) -> pd.Series:
+    def one(rows) -> np.ndarray:
+        gone = deleted_lines([(r["place"], r["other"], r["there"], r["lines"]) for r in rows])
+        flags = np.zeros(gone[-1] + 1, bool)
+        flags[gone] = True
+        return flags
+    return found.map(one)
+
+
 def repeated_lines(docs: DataFrame, *, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """For each document with lines to delete: doc_id and ``gone``, an array of
     true for each line to delete, up to the last one.
 
-    A line meets only its first holder, never all holders, so the pairs
-    grow with the lines.  Lines first held by different documents are
-    aligned with each of them."""
-    lines = (docs.filter(F.col("doc_id").isNotNull())
-             .select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("line", "content"))
-             .select("doc_id", "line", F.xxhash64("content").alias("hash"), word_count("content").alias("words"))
-             .filter(F.col("words") > 0))
-    lines = saved(lines, "line-hashes")
-    first = (lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("last"))
+    A block meets only its first holder, which has all of it, so the pairs
+    grow with the lines and no shared block is missed."""
+    blocks = saved(line_blocks(docs.filter(F.col("doc_id").isNotNull()), min_block_words), "line-blocks")
+    first = (blocks.groupBy("block").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
              .filter(F.col("first.doc_id") < F.col("last")))
-    matches = (lines.join(first, "hash").filter(F.col("doc_id") > F.col("first.doc_id"))
+    matches = (blocks.join(first, "block").filter(F.col("doc_id") > F.col("first.doc_id"))
                .groupBy("doc_id").agg(F.collect_list(F.struct(
-                   "line", F.col("first.doc_id").alias("other"), F.col("first.line").alias("there"), "words")).alias("matches")))
-
-    @F.pandas_udf("array<boolean>")
-    def marks(found: pd.Series) -> pd.Series:
-        def one(rows) -> list[bool]:
-            gone = deleted_lines([(r["line"], r["other"], r["there"], r["words"]) for r in rows], min_block_words)
-            flags = [False] * (gone[-1] + 1 if gone else 0)
-            for line in gone:
-                flags[line] = True
-            return flags
-        return found.map(one)
-
-    return matches.select("doc_id", marks("matches").alias("gone")).filter(F.size("gone") > 0)
+                   "place", F.col("first.doc_id").alias("other"), F.col("first.place").alias("there"), "lines")).alias("matches")))
+    return matches.select("doc_id", _marks("matches").alias("gone"))
 
 
 def without_repeated_lines(docs: DataFrame, *, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
