@@ -134,7 +134,7 @@ def iso_week(d) -> F.Column:
 
 
 def lesson_calendar(cohorts: DataFrame, courses: DataFrame) -> DataFrame:
-    c = F.broadcast(courses.select("course_id", "n_lessons"))
+    c = F.broadcast(courses.filter("n_lessons > 0").select("course_id", "n_lessons"))
     lessons = (cohorts.join(c, "course_id")
                .select("cohort_id", "starts_on", "ends_on", "start_time", "timezone",
                        F.explode(F.sequence(F.lit(1), F.col("n_lessons"))).alias("lesson_no")))

@@ -278,16 +278,15 @@ FROM p
 
 
 def props_fields(events: DataFrame) -> DataFrame:
-    v = jp.parsed("props")
-    ok = jp.is_json_object_text("props")
-    return events.select(
-        "event_id", "event_name", ok.alias("props_ok"),
-        F.when(ok, jp.int_field(v, "course")).alias("course"),
-        F.when(ok, jp.int_field(v, "lesson")).alias("lesson"),
-        F.when(ok, jp.int_field(v, "ms", "bigint")).alias("ms"),
-        F.when(ok, jp.bool_field(v, "ok")).alias("ok"),
-        F.when(ok, jp.string_field(v, "price").try_cast("decimal(10,2)")).alias("price"),
-        F.when(ok, jp.string_field(v, "code")).alias("error_code"))
+    """Fields are read from one parse; only text that it refuses is looked at again."""
+    fields = F.col("fields")
+    return events.withColumn("fields", jp.json_object("props")).select(
+        "event_id", "event_name",
+        F.when(fields.isNotNull(), True).otherwise(jp.is_json_object_text("props")).alias("props_ok"),
+        jp.int_field(fields, "course").alias("course"), jp.int_field(fields, "lesson").alias("lesson"),
+        jp.int_field(fields, "ms", "bigint").alias("ms"), jp.bool_field(fields, "ok").alias("ok"),
+        jp.string_field(fields, "price").try_cast("decimal(10,2)").alias("price"),
+        jp.string_field(fields, "code").alias("error_code"))
 
 
 def event_props_fields(spark: SparkSession, base_dir: str) -> DataFrame:

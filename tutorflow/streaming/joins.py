@@ -2,9 +2,10 @@
 succeeded payment of the same learner.
 
 Both sides carry watermarks and the join has a time-range condition, so
-Spark drops join state once no later row can match.  Webhook repeats of
-a payment (same provider_ref) both match; a follow-up aggregation keyed
-by the click time keeps the smallest payment_id per provider reference.
+Spark drops join state once no later row can match.  All repeats of a
+payment (same provider_ref) match, whatever their status; a follow-up
+aggregation keyed by the click time finds the smallest payment_id of each
+reference, and only its status decides.
 """
 
 from __future__ import annotations
@@ -26,15 +27,15 @@ def clicks_then_payments(events: DataFrame, payments: DataFrame, within_s: int =
               .dropDuplicatesWithinWatermark(["event_id"])
               .filter((F.col("event_name") == "purchase_click") & F.col("c_learner").isNotNull())
               .drop("event_name"))
-    paid = (payments.filter(F.col("status") == "succeeded")
-            .select("payment_id", "provider_ref", "learner_id", "paid_ts")
+    paid = (payments.select("payment_id", "provider_ref", "learner_id", "paid_ts", "status")
             .withWatermark("paid_ts", hours(lateness_h)))
     cond = ((F.col("c_learner") == F.col("learner_id")) & (F.col("paid_ts") >= F.col("click_ts"))
             & (F.col("paid_ts") <= plus_seconds("click_ts", within_s)))
     pairs = clicks.join(paid, cond, "inner")
     once = (pairs.groupBy("event_id", "provider_ref", "learner_id", "click_ts")
-            .agg(F.min("payment_id").alias("payment_id"), F.min("paid_ts").alias("paid_ts")))
-    return once.select(*OUT_COLUMNS)
+            .agg(F.min(F.struct("payment_id", "paid_ts", "status")).alias("p"))
+            .select("event_id", "learner_id", "click_ts", "p.*"))
+    return once.filter(F.col("status") == "succeeded").select(*OUT_COLUMNS)
 
 
 def start_click_payment_join(spark: SparkSession, event_landing: str, payment_landing: str, out: str,
