@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -197,6 +198,33 @@ def test_clean_texts_stay_among_many_bad_ones(spark):
     assert {r.doc_id for r in found if r.kept} == set(range(5))
 
 
+def test_estimated_accuracies_equal_those_that_made_the_votes(spark):
+    # Made-up votes: each rule votes on 60 % of the texts and is right as often as stated.
+    rng, right = random.Random(3), {"a": 0.95, "b": 0.9, "c": 0.8, "d": 0.7, "e": 0.6, "f": 0.85}
+    rows = []
+    for _ in range(30_000):
+        truth = quality.GOOD if rng.random() < 0.8 else quality.BAD
+        rows.append(tuple(0 if rng.random() > 0.6 else truth if rng.random() < share else -truth for share in right.values()))
+    start, weights = quality.rule_weights(spark.createDataFrame(rows, ", ".join(f"{rule} int" for rule in right)), list(right))
+    assert abs(start - math.log(4)) < 0.15
+    for rule, share in right.items():
+        assert weights[rule][quality.BAD] == pytest.approx(-math.log(share / (1 - share)), abs=0.25)
+        assert weights[rule][quality.GOOD] == pytest.approx(math.log(share / (1 - share)), abs=0.25)
+    # The weakest rule alone does not decide, and a further bad vote never helps.
+    assert start + weights["e"][quality.BAD] > 0
+    assert all(weight[quality.BAD] <= 0 <= weight[quality.GOOD] for weight in weights.values())
+
+
+def test_one_weak_vote_is_outvoted_and_symbol_texts_go(spark):
+    rng = random.Random(4)
+    plain = [" ".join(rng.choices(WORDS, k=60)) for _ in range(60)]
+    shouted = [" ".join(word.upper() if i % 2 else word for i, word in enumerate(text.split())) for text in plain[:6]]
+    marked = [text.replace(" ", "### ") for text in plain[:12]]
+    rows = list(enumerate([*plain, *shouted, *marked]))
+    found = quality.with_quality(quality.text_measures(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(66))
+
+
 def test_repeated_blocks_of_lines_go_from_the_later_document(spark):
     block = "\n".join(" ".join(WORDS[k:k + 6]) for k in range(4))
     rows = [(1, f"own start\n{block}", "k"), (2, f"other\n{block}\nend", "k"), (3, "other\nends", "k"), (None, block, "k"), (4, None, "k")]

@@ -1,9 +1,10 @@
 """Quality filtering by weak supervision.
 
-Several rules look at a text and vote that it is bad, or abstain.
+Several rules look at a text and vote that it is good or bad, or abstain.
 Expectation-maximisation over how often they agree estimates each rule's
 accuracy without labels, and the votes then give the probability that a
-text is good.  Everything runs on built-in functions.
+text is good: a rule that others often contradict counts for little and
+can be outvoted.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -17,10 +18,9 @@ from tutorflow.llm.common import WORD_PATTERN, read_documents, saved, whole_text
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
-# Share of a rule's votes that are right at least.
-LEAST_RIGHT = 0.8
-# Probability that a text on which no rule votes is good.
-WITHOUT_VOTES = 0.95
+# Letters or digits, inner hyphens and apostrophes, and the marks that writing puts around words.
+PLAIN_WORD = r"^[\"'(\[\u201C\u2018\u00AB]*[\p{L}\p{M}\p{N}]+([-'\u2019.,][\p{L}\p{M}\p{N}]+)*[.,;:!?)\]\"'\u201D\u2019\u00BB\u2026]*$"
+GOOD, BAD = 1, -1
 
 
 def _joined_with_next(hashes: str, step: int) -> Column:
@@ -30,7 +30,7 @@ def _joined_with_next(hashes: str, step: int) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """doc_id with counts of words, their characters, symbols, repeated lines and repeated words.
+    """doc_id with counts of words, their characters, symbols, repeated lines, repeated words and more.
 
     Null counts as a text without words.  Other columns are dropped.
 
@@ -65,49 +65,58 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.when(F.size("found") > 0, F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)).otherwise(0)
         .cast("bigint").alias("n_repeat_words"),
         F.size("lines").cast("bigint").alias("n_lines"),
-        F.regexp_count("text", F.lit(r"\p{Lu}{2,}")).cast("bigint").alias("n_capitals"))
+        F.regexp_count("text", F.lit(r"\p{Lu}{2,}")).cast("bigint").alias("n_capitals"),
+        F.size(F.filter("words", lambda word: word.rlike(PLAIN_WORD))).cast("bigint").alias("n_plain_words"),
+        F.length(F.regexp_replace("text", r"[^\p{L}\p{M}\p{N}]+", "")).cast("bigint").alias("n_letters"))
+
+
+def _vote(bad: Column, good: Column) -> Column:
+    return F.when(bad, BAD).when(good, GOOD).otherwise(0)
 
 
 def quality_rules() -> dict[str, Column]:
-    """Conditions over the columns of ``text_measures`` under which a rule votes bad; else it abstains."""
+    """Votes over the columns of ``text_measures``: GOOD, BAD, or 0 to abstain."""
     n = F.greatest("n_words", F.lit(1))
     mean = F.col("word_chars") / n
     return {
-        "symbols": F.col("n_symbols") > 0.1 * n,
-        "repeats": F.col("n_repeat_words") > 0.2 * n,
-        "lines": F.col("n_dup_lines") > 0.3 * F.col("n_lines"),
-        "capitals": F.col("n_capitals") > 0.3 * n,
-        "length": F.col("n_words") < 20,
-        "word_length": (mean < 2.5) | (mean > 14),
+        "symbols": _vote(F.col("n_symbols") > 0.1 * n, F.col("n_symbols") <= 0.01 * n),
+        "plain_words": _vote(F.col("n_plain_words") < 0.7 * n, F.col("n_plain_words") >= 0.9 * n),
+        "letters": _vote(F.col("n_letters") < 0.8 * F.col("word_chars"), F.col("n_letters") >= 0.9 * F.col("word_chars")),
+        "repeats": _vote(F.col("n_repeat_words") > 0.2 * n, F.col("n_repeat_words") <= 0.02 * n),
+        "lines": _vote(F.col("n_dup_lines") > 0.3 * F.col("n_lines"), F.col("n_dup_lines") <= 0.05 * F.col("n_lines")),
+        "capitals": _vote(F.col("n_capitals") > 0.3 * n, F.col("n_capitals") <= 0.05 * n),
+        "word_length": _vote((mean < 2.5) | (mean > 14), (mean >= 3.5) & (mean <= 9)),
     }
 
 
-def rule_weights(votes: DataFrame, rules: list[str], rounds: int = 20) -> tuple[float, dict[str, float]]:
-    """Log odds of a good text without votes, and what each rule's vote adds.
+def rule_weights(votes: DataFrame, rules: list[str], rounds: int = 50) -> tuple[float, dict[str, dict[int, float]]]:
+    """Log odds of a good text before any vote, and what each rule's GOOD and BAD votes add.
 
-    Only the counts of vote patterns leave the cluster: two to the power of the
+    Only the counts of vote patterns leave the cluster: three to the power of the
     number of rules at most, whatever the size of the corpus.  The first guess
-    takes a text for bad if any rule says so; then the rates at which rules vote
-    on good and on bad texts and the texts' probabilities are estimated from each
-    other in turn; texts without votes stay as guessed, since abstaining says
-    nothing.  No rule's accuracy may fall below LEAST_RIGHT, or a fault that only
-    one rule sees would come to count as good."""
+    takes a text for bad if any rule says so; then the shares of GOOD and BAD
+    among a rule's votes on good and on bad texts, and the texts' probabilities,
+    are estimated from each other in turn.  Abstaining says nothing.  A rule that
+    turns out wrong more often than right weighs 0, so a further bad vote never
+    raises the quality and a further good one never lowers it."""
     patterns = [(tuple(row[rule] for rule in rules), row["count"]) for row in votes.groupBy(*rules).count().collect()]
-    good = [0.1 if any(pattern) else WITHOUT_VOTES for pattern, _ in patterns]
+    good = [0.1 if BAD in pattern else 0.9 for pattern, _ in patterns]
     start, weights = 0.0, {}
     for _ in range(rounds):
-        of_good = sum(n * p for (_, n), p in zip(patterns, good)) + 1
-        of_bad = sum(n * (1 - p) for (_, n), p in zip(patterns, good)) + 1
-        start = math.log(of_good / of_bad)
+        start = math.log((sum(n * p for (_, n), p in zip(patterns, good)) + 1)
+                         / (sum(n * (1 - p) for (_, n), p in zip(patterns, good)) + 1))
         for k, rule in enumerate(rules):
-            cast = [(n, p) for (pattern, n), p in zip(patterns, good) if pattern[k]]
-            votes = sum(n for n, _ in cast)
-            right = max(sum(n * (1 - p) for n, p in cast), LEAST_RIGHT * votes)
-            rates = [min(0.99, (votes - right + 0.1) / of_good), min(0.99, (right + 0.4) / of_bad)]
-            weights[rule] = math.log(rates[0] / rates[1])
-        odds = [start + sum(weights[rule] for rule, vote in zip(rules, pattern) if vote) for pattern, _ in patterns]
-        good = [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) if any(pattern) else WITHOUT_VOTES
-                for x, (pattern, _) in zip(odds, patterns)]
+            # One made-up vote for each kind of text, a tenth of it bad, keeps the shares off 0 and 1.
+            on_good, on_bad = {GOOD: 0.9, BAD: 0.1}, {GOOD: 0.9, BAD: 0.1}
+            for (pattern, n), p in zip(patterns, good):
+                if pattern[k]:
+                    on_good[pattern[k]] += n * p
+                    on_bad[pattern[k]] += n * (1 - p)
+            ratio = {vote: math.log(on_good[vote] / sum(on_good.values()) / (on_bad[vote] / sum(on_bad.values())))
+                     for vote in (GOOD, BAD)}
+            weights[rule] = {GOOD: max(0.0, ratio[GOOD]), BAD: min(0.0, ratio[BAD])}
+        odds = [start + sum(weights[rule][vote] for rule, vote in zip(rules, pattern) if vote) for pattern, _ in patterns]
+        good = [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) for x in odds]
     return start, weights
 
 
@@ -115,16 +124,17 @@ def with_quality(measures: DataFrame, *, least: float = 0.5) -> DataFrame:
     """``measures`` with base_failed, quality (the probability of a good text) and kept.
 
     base_failed marks texts of fewer than 20 words or with over 30 % of their
-    words in repeated windows; they are never kept.  The quality of a text
-    without votes is WITHOUT_VOTES, however many other texts are bad."""
+    words in repeated windows; they are never kept.  The rules' accuracies are
+    estimated on the other texts alone, so any number of short or repetitive
+    texts leaves the verdict on the rest as it is."""
     rules = quality_rules()
-    start, weights = rule_weights(measures.select(*[vote.alias(rule) for rule, vote in rules.items()]), list(rules))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    votes = measures.filter(~failed).select(*[vote.alias(rule) for rule, vote in rules.items()])
+    start, weights = rule_weights(votes, list(rules))
     odds = F.lit(start)
     for rule, vote in rules.items():
-        odds = odds + F.when(vote, weights[rule]).otherwise(0.0)
-    quality = F.when(F.greatest(*rules.values()), 1 / (1 + F.exp(-odds))).otherwise(WITHOUT_VOTES)
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (measures.withColumn("base_failed", failed).withColumn("quality", quality)
+        odds = odds + F.when(vote == GOOD, weights[rule][GOOD]).when(vote == BAD, weights[rule][BAD]).otherwise(0.0)
+    return (measures.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-odds)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least)))
 
 
