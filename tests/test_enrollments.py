@@ -31,6 +31,8 @@ def test_merge_in_landing_batches_is_order_free_and_idempotent(spark, sf001, scr
     # re-applying rows already merged changes nothing
     again = en.merge_feed(spark, [batches[1], log], target, n_buckets=8)
     assert normalized(again.collect()) == want
+    with pytest.raises(ValueError, match="8 buckets"):
+        en.merge_feed(spark, [log], target, n_buckets=16)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

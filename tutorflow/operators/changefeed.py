@@ -83,18 +83,26 @@ def merge_changes(spark: SparkSession, batch: DataFrame, target: str, key: str,
     """Merge one batch of a change feed into the tables under ``target``.
 
     ``shape`` turns the raw batch into the stored change rows (for
-    example to normalize codes); it must be deterministic.
+    example to normalize codes); it must be deterministic.  Only the buckets
+    of the batch's keys are read.  A table keeps the number of buckets of its
+    first merge; another number raises an error, as it would look for earlier
+    changes in the wrong places.
     """
+    layout = _read_or_none(spark, f"{target}/layout")
+    if layout is None:
+        spark.range(1).select(F.lit(n_buckets).alias("n_buckets")).write.mode("append").parquet(f"{target}/layout")
+    elif (stored_buckets := layout.first().n_buckets) != n_buckets:
+        raise ValueError(f"the table at {target} has {stored_buckets} buckets, not {n_buckets}")
+    touched = sorted(r[0] for r in batch.select(bucket_of(key, n_buckets).alias("b")).distinct().collect())
     rows = batch if shape is None else shape(batch)
     rows = rows.dropDuplicates([change_id]).withColumn("bucket", bucket_of(key, n_buckets))
     changes_path, current_path = f"{target}/changes", f"{target}/current"
     existing = _read_or_none(spark, changes_path)
     if existing is not None:
-        rows = rows.join(existing.select(change_id), change_id, "left_anti")
+        rows = rows.join(existing.filter(F.col("bucket").isin(touched)).select(change_id), change_id, "left_anti")
     # Appending first makes a replay after a failure a no-op for this step.
     rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(changes_path)
 
-    touched = sorted(r[0] for r in batch.select(bucket_of(key, n_buckets).alias("b")).distinct().collect())
     if not touched:
         return
     stored = spark.read.parquet(changes_path).filter(F.col("bucket").isin(touched))
