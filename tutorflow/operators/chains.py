@@ -7,8 +7,10 @@ A node whose chain revisits a node never reaches a root; after the
 covered distance passes the number of nodes it is reported as cyclic
 (null root and depth).
 
-``downline`` walks the reverse links breadth first, one join per level,
-keeping each (ancestor, member) pair once, so cycles end the walk.
+``downline`` adds up the members of each distance level by level, so what it
+stores grows with the nodes and the height of their trees, not with the pairs
+of ancestor and member.  Only nodes whose chain runs into a cycle are walked
+pair by pair, keeping each pair once, which ends the walk.
 
 Both cut the plan's lineage every round with ``DataFrame.checkpoint``,
 which writes to the session's checkpoint directory.
@@ -81,13 +83,23 @@ def follow_chains(nodes: DataFrame, node: str, parent: str, label: str | None =
     return state.select(*out)
 
 
-def downline(nodes: DataFrame, node: str, parent: str, max_rounds: int = 10_000) -> DataFrame:
-    """Per node: direct referrals, size of the whole downline and the
-    largest shortest-path distance to a member (0 when none)."""
-    ensure_context_checkpoint(nodes.sparkSession)
-    edges = (_valid_parents(nodes, node, parent)
-             .filter(F.col("p").isNotNull() & (F.col("p") != F.col("v")))
-             .select(F.col("v").alias("child"), F.col("p").alias("parent")))
+def _sizes_in_trees(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """(anc, n_downline, levels) for links without cycles: a node has as many
+    members at a distance as its children have one link nearer."""
+    level = edges.groupBy(F.col("parent").alias("anc")).agg(F.count(F.lit(1)).alias("n"), F.lit(1).alias("dist")).checkpoint()
+    levels = [level]
+    while not level.isEmpty():
+        if len(levels) > max_rounds:
+            raise RuntimeError(f"a referral chain is longer than {max_rounds} links; raise max_rounds")
+        level = (level.join(edges, F.col("anc") == F.col("child")).groupBy(F.col("parent").alias("anc"))
+                 .agg(F.sum("n").alias("n"), F.lit(len(levels) + 1).alias("dist")).checkpoint())
+        levels.append(level)
+    return (reduce(DataFrame.unionByName, levels).groupBy("anc")
+            .agg(F.sum("n").alias("n_downline"), F.max("dist").cast("int").alias("levels")))
+
+
+def _sizes_with_cycles(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """(anc, n_downline, levels) for links that run into cycles."""
     # frontier: (member, ancestor, dist) with ancestor reached by `dist` links
     frontier = edges.select(F.col("child").alias("member"), F.col("parent").alias("anc"),
                             F.lit(1).alias("dist")).checkpoint()
@@ -107,8 +119,22 @@ def downline(nodes: DataFrame, node: str, parent: str, max_rounds: int = 10_000)
     else:
         raise RuntimeError(f"a referral chain is longer than {max_rounds} links; raise max_rounds")
     seen = reduce(DataFrame.unionByName, levels)
-    per_anc = seen.groupBy("anc").agg(F.count(F.lit(1)).alias("n_downline"),
-                                      F.max("dist").cast("int").alias("levels"))
+    return seen.groupBy("anc").agg(F.count(F.lit(1)).alias("n_downline"), F.max("dist").cast("int").alias("levels"))
+
+
+def downline(nodes: DataFrame, node: str, parent: str, max_rounds: int = 10_000) -> DataFrame:
+    """Per node: direct referrals, size of the whole downline and the
+    largest shortest-path distance to a member (0 when none)."""
+    ensure_context_checkpoint(nodes.sparkSession)
+    edges = (_valid_parents(nodes, node, parent)
+             .filter(F.col("p").isNotNull() & (F.col("p") != F.col("v")))
+             .select(F.col("v").alias("child"), F.col("p").alias("parent")))
+    rooted = follow_chains(nodes, node, parent).select(F.col(node).alias("child"), F.col("root_id").isNull().alias("cyclic"))
+    edges = edges.join(rooted, "child").checkpoint()
+    cyclic = edges.filter("cyclic")
+    per_anc = _sizes_in_trees(edges.filter("NOT cyclic"), max_rounds)
+    if not cyclic.isEmpty():
+        per_anc = per_anc.unionByName(_sizes_with_cycles(cyclic, max_rounds))
     direct = edges.groupBy("parent").agg(F.count(F.lit(1)).alias("n_direct"))
     ids = nodes.select(F.col(node))
     return (ids.join(direct, F.col(node) == F.col("parent"), "left").drop("parent")
