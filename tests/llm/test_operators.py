@@ -1,19 +1,24 @@
 """Corpus operators on small made-up texts, against brute force or exact round trips."""
 
 import collections
+import glob
 import hashlib
 import math
 import os
 import random
 import re
+import tempfile
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tutorflow.llm import exact_dedup, language_model, line_dedup, minhash, mixing, packing, quality, secret_scan, substring_dedup, toxicity
+from tutorflow.llm.common import SHUFFLE_CLEANUP, saved
 from tutorflow.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, source string, score string"
@@ -78,6 +83,35 @@ def test_passages_equal_brute_force(docs, rows, crowd):
     assert found == wanted
 
 
+def test_work_tables_leave_no_shuffle_files(spark):
+    folder = spark.conf.get("spark.local.dir", None) or tempfile.gettempdir()
+    shuffled = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP)
+    rows = spark.range(100_000).repartition(3, "id")
+    assert rows.count() == 100_000 and shuffled() - before  # a plain query's files stay
+    before |= shuffled()
+    table = saved(rows, "test-cleanup")
+    for _ in range(50):  # Spark removes them in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert table.count() == 100_000
+
+
+def test_passage_marks_take_little_room_when_compressed():
+    rng = np.random.default_rng(3)
+    n = 10_000
+    marks = {"context": rng.integers(1 << 63, size=n), "hash": rng.integers(1 << 32, size=n), "doc_id": np.arange(n) + (1 << 40),
+             "start": rng.integers(3000, size=n), "size": np.full(n, 80)}
+    spans = (np.zeros(0, np.int64),) * 3
+    row = substring_dedup._blobs(np.zeros(n, np.int64), marks, spans, 0).to_pylist()[0]
+    stored = b"".join(row[name] for name in marks)
+    assert len(pa.compress(stored, "lz4_raw", asbytes=True)) < 17 * n
+    for name, kind in substring_dedup._MARK.items():
+        assert (substring_dedup._unpacked([row[name], b""], kind) == marks[name].astype(kind)).all()
+
+
 def test_exact_duplicates_tell_texts_of_one_digest_apart(spark, rows):
     docs = spark.createDataFrame([*rows, (None, rows[0][1], "a", "x")], SCHEMA)
     weak = lambda text: F.substring(text, 1, 1)

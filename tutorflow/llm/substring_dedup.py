@@ -13,7 +13,7 @@ document in that order tells which passages are repeated.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -111,6 +111,17 @@ def repeated_suffixes(pieces: list[bytes], docs: np.ndarray, length: int) -> tup
     return piece[later], place[later]
 
 
+def _packed(values: np.ndarray, kind: type) -> bytes:
+    """The values byte by byte: first the lowest byte of all, then the next, so bytes that hardly vary compress away."""
+    return np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def _unpacked(blobs: Iterable[bytes], kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    parts = [np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(width, -1).T).view(kind).ravel() for b in blobs if b]
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
 def _blobs(bucket: np.ndarray, columns: dict[str, np.ndarray], spans: tuple, turn: int) -> pa.RecordBatch:
     """One row for each bucket with its marks; the spans go with one of them, each time another."""
     order = np.argsort(bucket, kind="stable")
@@ -118,20 +129,20 @@ def _blobs(bucket: np.ndarray, columns: dict[str, np.ndarray], spans: tuple, tur
     ends = np.append(first[1:], len(order))
     out = {"bucket": pa.array(numbers.astype(np.int32))}
     for name, kind in _MARK.items():
-        values = columns[name][order].astype(kind)
-        out[name] = pa.array([values[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())
+        values = columns[name][order]
+        out[name] = pa.array([_packed(values[a:b], kind) for a, b in zip(first, ends)], pa.binary())
     for (name, kind), values in zip(_SPAN.items(), spans):
-        out[f"span_{name}"] = pa.array([values.astype(kind).tobytes() if k == turn % len(numbers) else b"" for k in range(len(numbers))], pa.binary())
+        out[f"span_{name}"] = pa.array([_packed(values, kind) if k == turn % len(numbers) else b"" for k in range(len(numbers))], pa.binary())
     return pa.RecordBatch.from_pydict(out)
 
 
 def _settle(rows: pd.DataFrame, crowd: int) -> pd.DataFrame:
     """Of the marks of one bucket: spans that are repeated for sure, and pieces to compare by text."""
-    context, hashes, docs, start, size = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in _MARK.items())
+    context, hashes, docs, start, size = (_unpacked(rows[name], kind) for name, kind in _MARK.items())
     order = np.lexsort((docs, context, hashes))
     context, hashes, docs, start, size = context[order], hashes[order], docs[order], start[order], size[order]
     later = docs > docs[_firsts(hashes, context)]
-    known = [np.frombuffer(b"".join(rows[f"span_{name}"]), kind) for name, kind in _SPAN.items()]
+    known = [_unpacked(rows[f"span_{name}"], kind) for name, kind in _SPAN.items()]
     spans = united(*(np.concatenate([a, b[later]]) for a, b in zip(known, (docs, start, start + size))))
 
     hashes, docs, start, size = hashes[~later], docs[~later], start[~later], size[~later]
