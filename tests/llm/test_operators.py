@@ -3,6 +3,7 @@
 import collections
 import glob
 import hashlib
+import json
 import math
 import os
 import random
@@ -144,6 +145,17 @@ def test_packing_holds_every_token_once(docs, rows):
     assert all(n & (n - 1) == 0 for n in ends.values())
 
 
+def test_packing_stores_an_id_in_as_many_bytes_as_it_needs(docs):
+    with open(f"{os.environ['TOKENIZER_DIR']}/{packing.VOCABULARY}", encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokenizer = Tokenizer.from_str(vocabulary)
+    stored = packing.encoded(docs, vocabulary).join(docs, "doc_id").select("ids", "text").collect()
+    for ids, text in stored:
+        assert np.frombuffer(ids, np.uint16).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+    large = json.dumps({"model": {"vocab": {"a": 1}}, "added_tokens": [{"id": 1 << 16}]})
+    assert packing.id_type(large) is np.uint32
+
+
 def test_packing_knows_special_tokens_inside_a_text(spark):
     folder = os.environ["TOKENIZER_DIR"]
     text = "one  <|endoftext|> two<|endoftext|><|endoftext|>\n <|endoftext"  # made up for the test

@@ -9,8 +9,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-# The vocabulary's rule for splitting text before pairs are merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's rule for splitting text before pairs are merged, written so that no run is tried twice.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def byte_characters() -> dict[str, int]:

@@ -10,6 +10,7 @@ where the window ends, and its rest is the next seed, so windows are full.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -52,16 +53,27 @@ class Bm25Shard:
         weights = idf[terms] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * sizes[docs] / sizes.mean()))
         self.terms, self.of_doc = terms, np.searchsorted(docs, np.arange(len(ids) + 1))
         order = np.argsort(terms, kind="stable")
-        self.docs, self.weights, self.held = docs[order], weights[order], held
-        self.starts = np.cumsum(np.where(held > 1, held, 0)) - np.where(held > 1, held, 0)
-        self.n = len(ids)
+        self.postings = terms[order], docs[order], weights[order].astype(float)
+        self.n, self.vocabulary = len(ids), len(held)
+        self._keep(np.ones(self.n, bool))
+
+    def _keep(self, free: np.ndarray) -> None:
+        """Take documents that are no longer free out of the index."""
+        stay = free[self.postings[1]]
+        self.postings = tuple(column[stay] for column in self.postings)
+        self.held = np.bincount(self.postings[0], minlength=self.vocabulary)
+        self.starts, self.left = np.cumsum(self.held) - self.held, free.sum()
 
     def neighbours(self, seed: int, free: np.ndarray) -> np.ndarray:
         """Documents that are still free and share a term with the seed, nearest first."""
+        if 2 * free.sum() < self.left:
+            self._keep(free)
+        _, docs, weights = self.postings
         terms = self.terms[self.of_doc[seed]:self.of_doc[seed + 1]]
         n = self.held[terms]
-        at = np.arange(n.sum()) + np.repeat(self.starts[terms] - np.cumsum(n) + n, n)
-        scores = np.bincount(self.docs[at], self.weights[at], self.n) * free
+        at = np.repeat(self.starts[terms] - np.cumsum(n) + n, n)
+        at += np.arange(len(at))
+        scores = np.bincount(docs[at], weights[at], self.n) * free
         near = np.flatnonzero(scores)
         return near[np.argsort(-scores[near], kind="stable")]
 
@@ -131,26 +143,40 @@ def pack_shard(packer: Packer, doc_ids: list, ids: list[np.ndarray]) -> None:
             near = iter(index.neighbours(found, free).tolist() if packer.open else ())
 
 
+def id_type(vocabulary: str) -> type:
+    """The smallest type that holds every id of a vocabulary, given as JSON text."""
+    stored = json.loads(vocabulary)
+    most = max([END_ID, *stored["model"]["vocab"].values(), *(t["id"] for t in stored["added_tokens"])])
+    return np.uint16 if most < 1 << 16 else np.uint32
+
+
 def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """doc_id and token ids of each row, with END_ID behind them, written to the shared folder."""
-    with open(vocabulary, encoding="utf-8") as file:
-        text = docs.sparkSession.sparkContext.broadcast(file.read())
+    """doc_id and token ids of each row, with END_ID behind them, written to the shared folder.
+
+    ``vocabulary`` is JSON text.  The ids of a row are one binary value of
+    ``id_type`` numbers, which Spark passes on as it is, without a look at each."""
+    text, kind = docs.sparkSession.sparkContext.broadcast(vocabulary), id_type(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(text.value)
+        encoder, end = byte_bpe(text.value), kind(END_ID).tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [np.append(encoder.encode(t.as_py(), special=True), np.uint32(END_ID)) for t in part.column("text")]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))], names=["doc_id", "ids"])
+                ids = [encoder.encode(t.as_py(), special=True).astype(kind).tobytes() + end for t in part.column("text")]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return saved(docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, "doc_id bigint, ids binary"), "packing-ids")
 
-    rows = docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, "doc_id bigint, ids array<int>")
-    return saved(rows, "packing-ids")
 
+def stored_ids(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows of a batch, one row after another, and the rows' offsets."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // np.dtype(kind).itemsize
+    return np.frombuffer(data, kind, ends[-1])[ends[0]:], ends - ends[0]
 
-def term_order(tokens: DataFrame, seed: int = 23) -> np.ndarray:
+
+def term_order(tokens: DataFrame, kind: type, seed: int = 23) -> np.ndarray:
     """For each of KEYS draws the place of every id in a random order that favours rare ids.
 
     A document's first id in such an order is its key: two documents get
@@ -159,9 +185,10 @@ def term_order(tokens: DataFrame, seed: int = 23) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            found = np.bincount(batch.column("ids").flatten().to_numpy(), minlength=len(total))
-            found[:len(total)] += total
-            total = found
+            if batch.num_rows:
+                found = np.bincount(stored_ids(batch.column("ids"), kind)[0], minlength=len(total))
+                found[:len(total)] += total
+                total = found
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["id", "n"])
 
@@ -186,24 +213,25 @@ def packed(docs: DataFrame, vocabulary: str, *, window: int = 1024) -> DataFrame
     make sequences shorter than ``window``, of sizes that are powers of two.
 
     Memory holds one shard and the longest document at a time."""
-    tokens = encoded(docs, vocabulary)
-    order = docs.sparkSession.sparkContext.broadcast(term_order(tokens))
+    with open(vocabulary, encoding="utf-8") as file:
+        text = file.read()
+    tokens, kind = encoded(docs, text), id_type(text)
+    order = docs.sparkSession.sparkContext.broadcast(term_order(tokens, kind))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            starts = np.cumsum(ids.value_lengths().to_numpy()) - ids.value_lengths().to_numpy()
-            flat = ids.flatten().to_numpy()
-            keys = [np.minimum.reduceat(places[flat], starts) if len(flat) else np.zeros(0, np.int32) for places in order.value]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, keys)], names=["doc_id", "ids", *names])
+            if batch.num_rows:
+                flat, ends = stored_ids(batch.column("ids"), kind)
+                keys = [np.minimum.reduceat(places[flat], ends[:-1]) for places in order.value]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, keys)], names=["doc_id", "ids", *names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         doc_ids, ids, held = [], [], 0
         for batch in batches:
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
                 doc_ids.append(doc_id)
-                ids.append(found.values.to_numpy().astype(np.uint32))
+                ids.append(np.frombuffer(found, kind).astype(np.uint32))
                 held += len(ids[-1])
                 if held >= SHARD_TOKENS:
                     pack_shard(packer, doc_ids, ids)
@@ -215,7 +243,7 @@ def packed(docs: DataFrame, vocabulary: str, *, window: int = 1024) -> DataFrame
         yield packer.take()
 
     names = [f"key{k}" for k in range(KEYS)]
-    alike = (tokens.mapInArrow(keyed, "doc_id bigint, ids array<int>, " + ", ".join(f"{name} int" for name in names))
+    alike = (tokens.mapInArrow(keyed, "doc_id bigint, ids binary, " + ", ".join(f"{name} int" for name in names))
              .repartitionByRange(*names, F.xxhash64("doc_id")).sortWithinPartitions(*names, F.xxhash64("doc_id")))
     return alike.select("doc_id", "ids").mapInArrow(run, PIECES)
 
