@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal as D
 
 from tutorflow.sources.tables import SCHEMAS
-from tutorflow.streaming import activity, feeds, ingest, sessions, windows
+from tutorflow.streaming import activity, dedup, feeds, ingest, sessions, windows
 
 T0 = datetime(2026, 1, 1, 10, 0)
 DAY, MINUTE = timedelta(days=1), timedelta(minutes=1)
@@ -57,6 +57,23 @@ def test_ingest_keeps_one_row_across_dates(spark, scratch):
     assert found == [(1, T0), (3, T0 + 40 * MINUTE), (4, T0 + 20 * MINUTE), (5, T0 + 5 * MINUTE)]
 
 
+def landed_backwards(spark, folder):
+    """Files of one micro-batch, the last arrivals in the first: copies of event 1 come after 0, 1, 2, 3 and 4.5 hours."""
+    for hours in (4.5, 3, 2, 1, 0):
+        late = T0 + timedelta(hours=hours)
+        rows = [event(1, T0 + hours * MINUTE, late), event(10 + int(hours), T0, late)]
+        spark.createDataFrame(rows, SCHEMAS["app_events"]).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+    return f"{folder}/landing", f"{folder}/out"
+
+
+def test_dedup_takes_many_files_at_once_in_any_order(spark, scratch):
+    landing, out = landed_backwards(spark, f"{scratch}/bulk-dedup")
+    dedup.start_dedup(spark, landing, out, f"{out}-checkpoint", files_per_batch=None).awaitTermination()
+    kept = dedup.read_kept(spark, out).collect()
+    assert sorted(r.received_ts for r in kept if r.event_id == 1) == [T0, T0 + 180 * MINUTE]
+    assert sorted(r.event_id for r in kept if r.event_id != 1) == [10, 11, 12, 13, 14]
+
+
 def test_revenue_takes_the_smallest_payment_of_a_reference(spark, scratch):
     pay = lambda k, ref, amount, ts: (k, 1, None, amount, "usd", "succeeded", None, ref, ts, None)
     batches = [[pay(5, "a", D("3.00"), T0)], [pay(6, "b", D("2.00"), T0 + 40 * DAY)],

@@ -7,9 +7,9 @@ kept and becomes the reference for later copies.
 Each micro-batch is handled by ``foreachBatch`` against the open keys
 left by the previous batch: (event_id, arrival of its last kept copy)
 for copies kept less than ``window`` before the newest arrival.  Keys
-seen once in the batch are decided by a join and a comparison; only
-keys with several copies in one batch go through a grouped pandas
-function that applies the rule in arrival order.  The open keys after
+seen once in the batch are decided by a comparison; only the copies of
+keys with several are collected, to apply the rule in arrival order.
+So the files of a batch may be read in any order.  The open keys after
 the batch are written under the batch id next to the kept rows, so a
 replayed batch reads the same input state and rewrites the same output.
 A key's state is released once the newest arrival is more than
@@ -18,9 +18,8 @@ A key's state is released once the newest arrival is more than
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,22 +30,21 @@ from tutorflow.streaming.common import read_landing, run
 STATE_SCHEMA = "event_id BIGINT, last_us BIGINT"
 TIEBREAK = ["event_ts", "learner_id", "session_key", "event_name", "page_url", "device", "app_version",
             "props"]
-GREEDY_SCHEMA = SCHEMAS["app_events"] + ", _r BIGINT"
 
 
-def _greedy(window_us: int):
-    def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Arrival order; copies arriving together are ordered by payload.
-        pdf = pdf.sort_values(["_r", *TIEBREAK], kind="stable", na_position="first")
-        last = pdf["last_us"].iloc[0]
-        last = None if pd.isna(last) else int(last)
-        kept = []
-        for i, r in zip(pdf.index, pdf["_r"]):
-            if last is None or int(r) - last > window_us:
-                kept.append(i)
-                last = int(r)
-        return pdf.loc[kept, EVENT_COLUMNS + ["_r"]]
-    return keep
+def _is_kept(arrival: Column, last_us: Column, window_us: int) -> Column:
+    return last_us.isNull() | (F.unix_micros(arrival) - last_us > window_us)
+
+
+def _kept_copies(copies: Column, last_us: Column, window_us: int) -> Column:
+    """Of one event's ``copies`` in arrival order, those to keep."""
+    def step(seen: Column, copy: Column) -> Column:
+        more = F.struct(F.unix_micros(copy["received_ts"]).alias("last_us"),
+                        F.array_append(seen["kept"], copy).alias("kept"))
+        return F.when(_is_kept(copy["received_ts"], seen["last_us"], window_us), more).otherwise(seen)
+
+    none = F.filter(copies, lambda _: F.lit(False))
+    return F.aggregate(copies, F.struct(last_us.alias("last_us"), none.alias("kept")), step)["kept"]
 
 
 def _state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
@@ -62,37 +60,35 @@ def _state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | N
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, state_path: str,
                 window_us: int) -> None:
-    b = batch.select(*EVENT_COLUMNS).withColumn("_r", F.unix_micros("received_ts")).persist()
     prev = _state(spark, state_path, batch_id)
-    counts = b.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = b.join(counts, "event_id")
-    if prev is not None:
-        tagged = tagged.join(prev, "event_id", "left")
-    else:
-        tagged = tagged.withColumn("last_us", F.lit(None).cast("bigint"))
-    single = tagged.filter(F.col("_n") == 1)
-    kept_single = single.filter(F.col("last_us").isNull() | (F.col("_r") - F.col("last_us") > window_us))
-    several = tagged.filter(F.col("_n") > 1).select(*EVENT_COLUMNS, "_r", "last_us")
-    kept_several = several.groupBy("event_id").applyInPandas(_greedy(window_us), GREEDY_SCHEMA)
-    kept = kept_single.select(*EVENT_COLUMNS, "_r").unionByName(kept_several).persist()
-    kept.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    newest = b.agg(F.max("_r")).first()[0]
-    refs = kept.select("event_id", F.col("_r").alias("last_us"))
-    if prev is not None:
-        refs = prev.unionByName(refs)
-    open_keys = refs.groupBy("event_id").agg(F.max("last_us").alias("last_us"))
+    if prev is None:
+        prev = spark.createDataFrame([], STATE_SCHEMA)
+    copies = F.count(F.lit(1)).over(Window.partitionBy("event_id"))
+    tagged = (batch.select(*EVENT_COLUMNS).filter(F.col("event_id").isNotNull()).withColumn("_n", copies)
+              .join(prev, "event_id", "left").persist())
+    single = tagged.filter((F.col("_n") == 1) & _is_kept(F.col("received_ts"), F.col("last_us"), window_us))
+    # Copies arriving together are ordered by payload.
+    several = (tagged.filter(F.col("_n") > 1).groupBy("event_id")
+               .agg(F.sort_array(F.collect_list(F.struct("received_ts", *TIEBREAK))).alias("copies"),
+                    F.max("last_us").alias("last_us"))
+               .select("event_id", F.inline(_kept_copies(F.col("copies"), F.col("last_us"), window_us))))
+    kept_path = f"{out}/batch_id={batch_id}"
+    single.select(*EVENT_COLUMNS).unionByName(several).write.mode("overwrite").parquet(kept_path)
+
+    newest = tagged.agg(F.max(F.unix_micros("received_ts"))).first()[0]
+    tagged.unpersist()
+    kept = spark.read.schema(SCHEMAS["app_events"]).parquet(kept_path)
+    refs = prev.unionByName(kept.select("event_id", F.unix_micros("received_ts").alias("last_us")))
     if newest is not None:
-        open_keys = open_keys.filter(F.col("last_us") >= F.lit(newest - window_us))
-    open_keys.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-    kept.unpersist()
-    b.unpersist()
+        refs = refs.filter(F.col("last_us") >= F.lit(newest - window_us))
+    (refs.groupBy("event_id").agg(F.max("last_us").alias("last_us"))
+     .write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"))
 
 
 def start_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str, window_s: int = 7200,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     window_us = window_s * 1_000_000
-    events = read_landing(spark, landing, "app_events")
+    events = read_landing(spark, landing, "app_events", files_per_batch)
     writer = events.writeStream.foreachBatch(
         lambda df, bid: dedup_batch(spark, df, bid, f"{out}/kept", f"{out}/open_keys", window_us))
     return run(writer, checkpoint, available_now)
