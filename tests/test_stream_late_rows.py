@@ -74,6 +74,14 @@ def test_dedup_takes_many_files_at_once_in_any_order(spark, scratch):
     assert sorted(r.event_id for r in kept if r.event_id != 1) == [10, 11, 12, 13, 14]
 
 
+def test_ingest_takes_many_files_at_once_in_any_order(spark, scratch):
+    landing, out = landed_backwards(spark, f"{scratch}/bulk-ingest")
+    ingest.start_stream_ingest(spark, landing, out, f"{out}-rejected", f"{out}-checkpoint",
+                               files_per_batch=None).awaitTermination()
+    found = sorted((r.event_id, r.received_ts) for r in ingest.read_clean(spark, out).collect())
+    assert found == [(1, T0), *((10 + h, T0 + timedelta(hours=h)) for h in range(4)), (14, T0 + timedelta(hours=4.5))]
+
+
 def test_revenue_takes_the_smallest_payment_of_a_reference(spark, scratch):
     pay = lambda k, ref, amount, ts: (k, 1, None, amount, "usd", "succeeded", None, ref, ts, None)
     batches = [[pay(5, "a", D("3.00"), T0)], [pay(6, "b", D("2.00"), T0 + 40 * DAY)],

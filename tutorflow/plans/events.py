@@ -48,13 +48,21 @@ def rejection_reason(props: str = "props", event_ts: str = "event_ts",
             .when(ahead, F.lit("event_ts_after_received_ts")))
 
 
-def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw events into (accepted, quarantined-with-reason)."""
-    tagged = raw.withColumn("reject_reason", rejection_reason())
+def with_reason(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("reject_reason", rejection_reason())
+
+
+def by_verdict(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split events ``with_reason`` into (accepted, quarantined-with-reason)."""
     return (tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason"),
             tagged.filter(F.col("reject_reason").isNotNull()))
 
 
+def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw events into (accepted, quarantined-with-reason)."""
+    return by_verdict(with_reason(raw))
+
+
 def clean_events(accepted: DataFrame) -> DataFrame:
     return first_event_copies(accepted).withColumn("event_date", utc_date("event_ts")).select(*CLEAN_COLUMNS)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from tutorflow.plans.events import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_events, validate
+from tutorflow.plans.events import CLEAN_COLUMNS, CLEAN_SCHEMA, by_verdict, clean_events, with_reason
 from tutorflow.streaming.common import read_landing, run
 
 
@@ -32,8 +32,8 @@ def _existing_ids(spark: SparkSession, clean_path: str) -> DataFrame | None:
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_path: str,
                  quarantine_path: str) -> None:
-    batch = batch.persist()
-    accepted, rejected = validate(batch)
+    checked = with_reason(batch).persist()
+    accepted, rejected = by_verdict(checked)
     (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
     fresh = clean_events(accepted)
@@ -42,12 +42,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_pat
         fresh = fresh.join(existing, "event_id", "left_anti")
     (fresh.select(*CLEAN_COLUMNS).hint("rebalance", "event_date")
      .write.mode("append").partitionBy("event_date").parquet(clean_path))
-    batch.unpersist()
+    checked.unpersist()
 
 
 def start_stream_ingest(spark: SparkSession, landing: str, clean_path: str, quarantine_path: str,
-                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    events = read_landing(spark, landing, "app_events")
+                        checkpoint: str, available_now: bool = True,
+                        files_per_batch: int | None = 1) -> StreamingQuery:
+    events = read_landing(spark, landing, "app_events", files_per_batch)
     writer = events.writeStream.foreachBatch(
         lambda df, bid: ingest_batch(spark, df, bid, clean_path, quarantine_path))
     return run(writer, checkpoint, available_now)
