@@ -90,5 +90,14 @@ def test_links_equal_a_plain_loop(spark):
     assert wanted[3] == (0, 0, 0, 0, 0, 0, "") and wanted[0][0] > 0
 
 
+def test_texts_are_aligned_together_like_alone():
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        made = token_alignment.aligner(a.read(), b.read())
+    texts = ["", *TEXTS, "", TEXTS[0]]
+    together = list(zip(*(column.to_pylist() for column in made.aligned(texts))))
+    assert together == [tuple(column[0].as_py() for column in made.aligned([text])) for text in texts]
+    assert together[0][:5] == (0, 0, 0, 0, "") and together[1] == together[-1]
+
+
 def test_empty_table(spark):
     assert token_alignment.token_links(spark.createDataFrame([], "doc_id bigint, text string"), *FILES).collect() == []

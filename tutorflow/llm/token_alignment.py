@@ -39,45 +39,59 @@ class Aligner:
         by_bytes = {token: k for k, token in reversed(list(enumerate(self.b_bytes)))}
         self.same = np.array([by_bytes.get(token, -1) for token in self.a_bytes], np.int64)
         self._sizes = [np.array([len(token) for token in side], np.int64) for side in (self.a_bytes, self.b_bytes)]
+        self._joined = [pa.array(side, pa.large_binary()) for side in (self.a_bytes, self.b_bytes)]
         # Each id as text, followed by what separates it from the next one in its group or after it.
-        self._written = [f"{k}{mark}" for n, marks in ((len(self.a_bytes), ",|"), (self.n_b, ",;"))
-                         for k in range(n) for mark in marks]
-
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of the text behind a space in both vocabularies, unless a vocabulary changes its bytes."""
-        a, b = self.a.encode(" " + text), self.b.encode(text)
-        whole = b" " + text.encode()
-        same = (b"".join(map(side.__getitem__, ids)) == whole for side, ids in ((self.a_bytes, a.tolist()), (self.b_bytes, b)))
-        return (a.astype(np.int64), np.array(b, np.int64)) if text and all(same) else None
-
-    def aligned(self, text: str) -> tuple:
-        """Token, group and link counts, the groups as text, and how often each plain id and pair is linked."""
-        ids = self.tokens(text)
-        if ids is None:
-            return 0, 0, 0, 0, "", *[np.zeros(0, np.int64)] * 4
-        a, b = ids
-        a_ends, b_ends = (np.cumsum(sizes[x]) for sizes, x in zip(self._sizes, ids))
-        ends = np.union1d(a_ends, b_ends)
-        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        link_a, link_b = a[np.searchsorted(a_ends, ends)], b[np.searchsorted(b_ends, ends)]
+        self._written = np.array([f"{k}{mark}".encode() for n, marks in ((len(self.a_bytes), ",|"), (self.n_b, ",;"))
+                                  for k in range(n) for mark in marks])
+
+    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of each text behind a space in both vocabularies; none where a vocabulary changes its bytes."""
+        # One vocabulary after the other, as each fills the processor's cache.
+        a = [self.a.encode(" " + text).astype(np.int64) for text in texts]
+        b = [np.array(self.b.encode(text), np.int64) for text in texts]
+        for k, text in enumerate(texts):
+            whole = b" " + text.encode()
+            if not all(self._spells(side, ids[k], whole) for side, ids in enumerate((a, b))):
+                a[k] = b[k] = np.zeros(0, np.int64)
+        return a, b
+
+    def _spells(self, side: int, ids: np.ndarray, whole: bytes) -> bool:
+        """Whether the bytes of these tokens, joined, are ``whole``."""
+        if self._sizes[side][ids].sum() != len(whole):
+            return False
+        data = self._joined[side].take(pa.array(ids)).buffers()[2]
+        return data.slice(0, len(whole)).equals(pa.py_buffer(whole))
+
+    def aligned(self, texts: list[str]) -> list[pa.Array]:
+        """For each text the columns of ``ALIGNED`` after doc_id."""
+        ids = self.tokens(texts)
+        n_a, n_b = (np.array([len(x) for x in side]) for side in ids)
+        # In both vocabularies a token ends with each text, so the texts are cut as if they were one.
+        a, b = map(np.concatenate, ids)
+        a_ends, b_ends = (np.cumsum(sizes[x]) for sizes, x in zip(self._sizes, (a, b)))
+        cut_a, cut_b = np.zeros((2, a_ends.max(initial=0) + 1), bool)
+        cut_a[a_ends] = cut_b[b_ends] = True
+        ends = np.flatnonzero(cut_a | cut_b)
+        in_a, in_b = cut_a[ends], cut_b[ends]
+        at_a, at_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
+        link_a, link_b, row = a[at_a], b[at_b], np.repeat(np.arange(len(texts)), n_a)[at_a]
         # A group of one token each is a link that starts and ends where groups do.
-        closed = np.isin(ends, common, assume_unique=True)
+        closed = in_a & in_b
         plain = closed & np.concatenate([[True], closed[:-1]]) & (self.same[link_a] == link_b)
-        return (len(a), len(b), len(common), len(ends), self._groups(a, b, a_ends, b_ends, common),
-                *np.unique(link_a[plain], return_counts=True),
-                *np.unique(link_a[~plain] * self.n_b + link_b[~plain], return_counts=True))
-
-    def _groups(self, a, b, a_ends, b_ends, common) -> str:
-        """``a1,a2|b1;a3|b2``: the ids of each group, written in order."""
-        a_last, b_last = np.searchsorted(a_ends, common), np.searchsorted(b_ends, common)
-        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
-        b_before = np.concatenate([[0], b_last + 1])
+        codes = self._group_codes(a, b, cut_b[a_ends], cut_a[b_ends])
+        groups = [self._written[x].tobytes().translate(None, b"\0")[:-1].decode() for x in np.split(codes, np.cumsum(n_a + n_b)[:-1])]
+        return [*(pa.array(n, pa.int64()) for n in (n_a, n_b, *(np.bincount(x, minlength=len(texts)) for x in (row[closed], row)))),
+                pa.array(groups, pa.string()), *_counted(row[plain], link_a[plain], len(texts), np.int32),
+                *_counted(row[~plain], link_a[~plain] * self.n_b + link_b[~plain], len(texts), np.int64)]
+
+    def _group_codes(self, a, b, closing_a, closing_b) -> np.ndarray:
+        """What to write for ``a1,a2|b1;a3|b2``: the ids of each group, in order; ``closing`` marks a group's last ones."""
+        a_group, b_group = np.cumsum(closing_a) - closing_a, np.cumsum(closing_b) - closing_b
+        a_until, b_before = np.flatnonzero(closing_a) + 1, np.concatenate([[0], np.flatnonzero(closing_b) + 1])
         codes = np.empty(len(a) + len(b), np.int64)
-        closing_a, closing_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        closing_a[a_last] = closing_b[b_last] = 1
         codes[np.arange(len(a)) + b_before[a_group]] = 2 * a + closing_a
-        codes[np.arange(len(b)) + a_last[b_group] + 1] = 2 * (len(self.a_bytes) + b) + closing_b
-        return "".join(map(self._written.__getitem__, codes.tolist()))[:-1]
+        codes[np.arange(len(b)) + a_until[b_group]] = 2 * (len(self.a_bytes) + b) + closing_b
+        return codes
 
 
 @lru_cache(maxsize=1)
@@ -86,9 +100,12 @@ def aligner(byte_vocabulary: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_vocabulary, piece_model)
 
 
-def _lists(arrays: tuple[np.ndarray, ...], kind: type) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate(arrays).astype(kind))
+def _counted(rows: np.ndarray, ids: np.ndarray, n_rows: int, kind: type) -> list[pa.Array]:
+    """For each row a list of its different ids and one of how often each comes."""
+    span = int(ids.max(initial=0)) + 1
+    found, times = np.unique(rows * span + ids, return_counts=True)
+    ends = np.searchsorted(found, np.arange(n_rows + 1) * span).astype(np.int32)
+    return [pa.ListArray.from_arrays(ends, x) for x in ((found % span).astype(kind), times.astype(np.int32))]
 
 
 def aligned_documents(docs: DataFrame, vocabularies) -> DataFrame:
@@ -101,13 +118,9 @@ def aligned_documents(docs: DataFrame, vocabularies) -> DataFrame:
         for batch in batches:
             offsets = text_buffers(batch.column("text"))[1]
             for row, end in blocks(None, offsets):
-                rows = [made.aligned(text.as_py()) for text in batch.column("text").slice(row, end - row)]
-                columns = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, end - row), *(pa.array(c, pa.int64()) for c in columns[:4]),
-                     pa.array(columns[4], pa.string()),
-                     *(_lists(c, kind) for c, kind in zip(columns[5:], (np.int32, np.int32, np.int64, np.int32)))],
-                    names=[c.split()[0] for c in ALIGNED.split(", ")])
+                texts = batch.column("text").slice(row, end - row).to_pylist()
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), *made.aligned(texts)],
+                                                 names=[c.split()[0] for c in ALIGNED.split(", ")])
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, ALIGNED)
 
 
